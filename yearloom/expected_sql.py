@@ -233,9 +233,9 @@ def _gaps(dataset: str, loaded: str) -> str:
 LOADED_YEAR_GAPS = _gaps("area", "area_loaded") + " UNION ALL " + _gaps("collision", "collision_loaded")
 
 AREA_DUPLICATE_KEYS = (
-    "WITH r AS (SELECT area_unit, count(*) AS n FROM area_wide GROUP BY ALL) "
-    "SELECT area_unit AS area, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows "
-    "FROM r GROUP BY area_unit HAVING sum(n) >= 2"
+    "WITH k AS (SELECT area_unit, count(*) AS rows FROM area_wide GROUP BY area_unit HAVING count(*) >= 2), "
+    "d AS (SELECT area_unit, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM area_wide) GROUP BY area_unit) "
+    "SELECT k.area_unit AS area, k.rows, d.distinct_rows FROM k JOIN d ON k.area_unit IS NOT DISTINCT FROM d.area_unit"
 )
 
 AREA_COLUMN_PROFILE = (

@@ -109,7 +109,7 @@ def unloaded_new_entities(wide: DataFrame, loaded_rows: DataFrame, spec: Dataset
     )
     if not years:
         return keys.select(F.lit(None).cast("int").alias("year"), spec.key, "source_rows").limit(0)
-    per_year = keys.select(F.explode(F.array(*[F.lit(y) for y in years])).cast("int").alias("year"), spec.key, "source_rows")
+    per_year = keys.select(F.explode(F.array(*[F.lit(int(y)).cast("int") for y in years])).alias("year"), spec.key, "source_rows")
     have = (
         loaded_rows.where(F.col("year").isin(years) & F.col(spec.key).isNotNull())
         .select(F.col("year").cast("int").alias("year"), spec.key)
