@@ -19,7 +19,7 @@ def root(data_dir):
 
 
 def test_unpivot_reads_only_chosen_year_columns(spark, root):
-    wide = D.wide(spark, root, "area")
+    wide = D.table(spark, root, "area_wide")
     chosen = [y for y in year_columns(wide.columns) if y.year in (2013, 2015)]
     plan = _plan(reshape.long_counts(wide, AREA.key_header, chosen, AREA.key, AREA.measure))
     scan = [line for line in plan.splitlines() if "ReadSchema" in line or "FileScan" in line][0]
@@ -27,6 +27,14 @@ def test_unpivot_reads_only_chosen_year_columns(spark, root):
     assert "y2014" not in scan and "remarks" not in scan and "sl_no" not in scan
 
 
+def test_small_input_is_spread_over_the_cores(spark, root):
+    wide = D.wide(spark, root, "area")
+    assert wide.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    chosen = [y for y in year_columns(wide.columns) if y.year == 2013]
+    scan = [l for l in _plan(reshape.long_counts(wide, AREA.key_header, chosen, AREA.key, AREA.measure)).splitlines() if "FileScan" in l][0]
+    assert "y2014" not in scan and "remarks" not in scan
+
+
 @pytest.mark.parametrize(
     "job",
     [jobs.next_load_by_dataset, jobs.top_areas_by_year, jobs.area_year_over_year, jobs.release_cells, jobs.road_injury_rows],
@@ -38,6 +46,6 @@ def test_no_python_evaluation(spark, root, job):
 
 
 def test_next_load_plan_has_no_shuffle(spark, root):
-    wide, loaded = D.wide(spark, root, "area"), D.loaded(spark, root, "area")
+    wide, loaded = D.table(spark, root, "area_wide"), D.table(spark, root, "area_loaded")
     plan = _plan(feeds.next_load_rows(wide, loaded, AREA))
     assert "Exchange" not in plan and "Expand" in plan

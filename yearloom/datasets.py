@@ -47,12 +47,27 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the session has cores.
+
+    A release is often one file of one row group, which Spark reads in a
+    single task; every per-row step after it (unpivot, parsing, the writes)
+    would then run on one core. Such an input is dealt round-robin over the
+    session's parallelism. A large input already has more splits than cores and
+    is left as it is, so this never adds a shuffle at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def wide(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    return table(spark, root, f"{dataset}_wide")
+    return spread(table(spark, root, f"{dataset}_wide"))
 
 
 def loaded(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    return table(spark, root, f"{dataset}_loaded")
+    return spread(table(spark, root, f"{dataset}_loaded"))
 
 
 def registry(spark: SparkSession, root: str) -> dict[str, DatasetSpec]:

@@ -1,9 +1,8 @@
 """Looking at a release or a table before (or instead of) loading it.
 
-Per-column and per-year summaries are computed in a single aggregation over the
-wide table (one partial aggregate per task, one tiny final row) and then turned
-into one row per column or year, so they cost one scan however many columns the
-release has.
+Per-column and per-year summaries cost one scan of the wide table: values are
+turned into one row per column or year and grouped by it, so each task keeps
+one small partial aggregate per column or year and only those are shuffled.
 """
 
 from __future__ import annotations
@@ -44,36 +43,34 @@ def profile_columns(df: DataFrame) -> DataFrame:
 def approx_distinct_values(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """(column, approx_distinct): HyperLogLog++ estimates of distinct non-null values.
 
-    The sketches merge across tasks, so the cost is one scan and a fixed-size
-    buffer per column. With ``rsd=0.01`` the estimates stay well inside 5%.
+    Each row is turned into one (column, value) pair per column and the pairs
+    are grouped by column, so every task keeps one sketch per column and
+    updates it in place; the sketches merge after a shuffle of a few rows per
+    task. With ``rsd=0.01`` the estimates stay well inside 5%.
     """
-    names = df.columns
-    agg = df.agg(*[F.approx_count_distinct(F.col(quoted(c)), rsd).alias(f"c{i}") for i, c in enumerate(names)])
-    return _rows_of(
-        agg,
-        [F.struct(F.lit(c).alias("column"), F.col(f"c{i}").cast("long").alias("approx_distinct")) for i, c in enumerate(names)],
-    )
+    pairs = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column"), F.col(quoted(c)).cast("string").alias("v")) for c in df.columns])
+        ).alias("p")
+    ).select("p.column", "p.v")
+    return pairs.groupBy("column").agg(F.approx_count_distinct("v", rsd).cast("long").alias("approx_distinct"))
 
 
 def missing_cell_counts(wide: DataFrame, years: Iterable[YearColumn]) -> DataFrame:
-    """Per year column: (year, cells, missing, unreadable), in one scan."""
-    years = list(years)
-    aggs = [F.count(F.lit(1)).alias("cells")]
-    for i, y in enumerate(years):
-        c = F.col(quoted(y.header))
-        aggs += [F.count_if(M.is_missing(c)).alias(f"m{i}"), F.count_if(M.is_unreadable(c)).alias(f"u{i}")]
-    agg = wide.agg(*aggs)
-    return _rows_of(
-        agg,
-        [
-            F.struct(
-                F.lit(y.year).cast("int").alias("year"),
-                F.col("cells").cast("long").alias("cells"),
-                F.col(f"m{i}").cast("long").alias("missing"),
-                F.col(f"u{i}").cast("long").alias("unreadable"),
-            )
-            for i, y in enumerate(years)
-        ],
+    """Per year column: (year, cells, missing, unreadable).
+
+    Cells are unpivoted and counted per year: each task keeps one small
+    partial count per year, so the work is one scan and a shuffle of a few
+    rows per task whatever the number of year columns.
+    """
+    from yearloom.operators.reshape import unpivot_years
+
+    marked = wide.withColumn("_row", F.lit(None).cast("string"))
+    cells = unpivot_years(marked, key_header="_row", years=years, key="_k", measure="_cell")
+    return cells.groupBy("year").agg(
+        F.count(F.lit(1)).cast("long").alias("cells"),
+        F.count_if(M.is_missing(F.col("_cell"))).cast("long").alias("missing"),
+        F.count_if(M.is_unreadable(F.col("_cell"))).cast("long").alias("unreadable"),
     )
 
 

@@ -27,33 +27,15 @@ def compared_years(wide: DataFrame, loaded_rows: DataFrame, spec: DatasetSpec):
 def reconcile_year_sums(wide: DataFrame, loaded_rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     """(year, source_rows, source_sum, table_rows, table_sum) per source or table year.
 
-    The release side is one aggregation over the wide table (row count and a
-    cleaned sum per year column); the table side is grouped by year.
+    Both sides are grouped by year (the release after unpivoting its cleaned
+    counts), each task combining its rows before the shuffle.
     """
     years = year_columns(wide.columns, spec.year_pattern)
-    aggs = [F.count(F.lit(1)).alias("_rows")] + [
-        F.sum(M.cell_count(F.col(quoted(y.header))).cast("long")).alias(f"_s{i}") for i, y in enumerate(years)
-    ]
-    one = wide.agg(*aggs)
-    if years:
-        source = one.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            F.lit(y.year).cast("int").alias("year"),
-                            F.col("_rows").cast("long").alias("source_rows"),
-                            F.coalesce(F.col(f"_s{i}"), F.lit(0)).cast("long").alias("source_sum"),
-                        )
-                        for i, y in enumerate(years)
-                    ]
-                )
-            ).alias("r")
-        ).select("r.*")
-    else:
-        source = one.select(
-            F.lit(None).cast("int").alias("year"), F.lit(0).cast("long").alias("source_rows"), F.lit(0).cast("long").alias("source_sum")
-        ).limit(0)
+    source = (
+        reshape.long_counts(wide, spec.key_header, years, spec.key, spec.measure)
+        .groupBy("year")
+        .agg(F.count(F.lit(1)).cast("long").alias("source_rows"), F.sum(spec.measure).cast("long").alias("source_sum"))
+    )
     table = (
         loaded_rows.where(F.col("year").isNotNull())
         .groupBy(F.col("year").cast("int").alias("year"))

@@ -78,11 +78,12 @@ def write_year_zones(
 ) -> None:
     """Write raw and curated folders for ``years`` (and the quarantine list)."""
     long = reshape.long_raw(wide, spec.key_header, years, spec.key, spec.measure)
-    long = long.persist(StorageLevel.MEMORY_AND_DISK)
+    # one shuffle arranges the rows for both zone writes; the cached rows feed both
+    long = zones.arrange_for_write(long, files_per_year).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        zones.write_raw(long, spec, where.raw, files_per_year)
+        zones.write_raw(long, spec, where.raw, arranged=True)
         cleaned = long.select("year", spec.key, M.fill_zero(M.truncate_to_int(F.col(spec.measure))).alias(spec.measure))
-        zones.write_parquet(cleaned, spec, where.parquet, files_per_year)
+        zones.write_parquet(cleaned, spec, where.parquet, arranged=True)
     finally:
         long.unpersist()
     if serial_header is not None:

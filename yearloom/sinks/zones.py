@@ -49,21 +49,31 @@ def raw_schema(extra: tuple[str, ...] = ()) -> str:
     return ", ".join([RAW_FIELDS, *[f"`{c}` string" for c in extra], "dir_year int"])
 
 
-def _layout(df: DataFrame, files_per_year: int | None, by: str) -> DataFrame:
+def arrange_for_write(df: DataFrame, files_per_year: int | None, by: str = "year") -> DataFrame:
     """Decide how rows are spread over write tasks.
 
     ``files_per_year`` asks for exactly that many round-robin partitions (so a
     year gets at most that many files). Otherwise rows are rebalanced on the
-    partition column and adaptive execution sizes the tasks, splitting a big
-    year over several files and packing small years together.
+    year and adaptive execution sizes the tasks, splitting a big year over
+    several files and packing small years together.
     """
     if files_per_year:
         return df.repartition(files_per_year)
     return df.hint("rebalance", by)
 
 
-def write_raw(long_raw: DataFrame, spec: DatasetSpec, raw_root: str, files_per_year: int | None = None) -> None:
-    """Write (year, key, measure double) rows to the raw zone, one folder per year."""
+def _layout(df: DataFrame, files_per_year: int | None, by: str, arranged: bool) -> DataFrame:
+    return df if arranged else arrange_for_write(df, files_per_year, by)
+
+
+def write_raw(
+    long_raw: DataFrame, spec: DatasetSpec, raw_root: str, files_per_year: int | None = None, *, arranged: bool = False
+) -> None:
+    """Write (year, key, measure double) rows to the raw zone, one folder per year.
+
+    ``arranged`` says the rows are already spread for writing (see
+    :func:`arrange_for_write`), so no further shuffle is added.
+    """
     out = long_raw.select(
         "year",
         F.col(spec.key),
@@ -72,7 +82,7 @@ def write_raw(long_raw: DataFrame, spec: DatasetSpec, raw_root: str, files_per_y
         F.col("year").alias("dir_year"),
     )
     (
-        _layout(out, files_per_year, "dir_year")
+        _layout(out, files_per_year, "dir_year", arranged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**CSV_OPTIONS)
@@ -100,11 +110,18 @@ def read_raw_long(spark: SparkSession, spec: DatasetSpec, raw_root: str) -> Data
     )
 
 
-def write_parquet(long_counts: DataFrame, spec: DatasetSpec, parquet_root: str, files_per_year: int | None = None) -> None:
+def write_parquet(
+    long_counts: DataFrame,
+    spec: DatasetSpec,
+    parquet_root: str,
+    files_per_year: int | None = None,
+    *,
+    arranged: bool = False,
+) -> None:
     """Write cleaned (year, key, measure int) rows to the curated zone, replacing those years."""
     out = long_counts.select(F.col(spec.key), F.col(spec.measure).cast("int"), *spec.extra, F.col("year").cast("int"))
     (
-        _layout(out, files_per_year, "year")
+        _layout(out, files_per_year, "year", arranged)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
