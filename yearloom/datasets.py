@@ -51,8 +51,8 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer splits than the session has cores.
 
     A release is often one file of one row group, which Spark reads in a
-    single task; every per-row step after it (unpivot, parsing, the writes)
-    would then run on one core. Such an input is dealt round-robin over the
+    single task; every per-row step after it (unpivot into one row per year,
+    parsing, the writes) would then run on one core. Such an input is dealt round-robin over the
     session's parallelism. A large input already has more splits than cores and
     is left as it is, so this never adds a shuffle at scale.
     """
@@ -67,7 +67,8 @@ def wide(spark: SparkSession, root: str, dataset: str) -> DataFrame:
 
 
 def loaded(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    return spread(table(spark, root, f"{dataset}_loaded"))
+    """A loaded table; read as it is, since most work on it is map-side combined."""
+    return table(spark, root, f"{dataset}_loaded")
 
 
 def registry(spark: SparkSession, root: str) -> dict[str, DatasetSpec]:
