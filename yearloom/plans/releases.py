@@ -14,6 +14,7 @@ values for years already loaded are not.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -37,7 +38,7 @@ def release_spec(spec: DatasetSpec) -> DatasetSpec:
 @dataclass
 class ReleaseLoad:
     years: list[int] = field(default_factory=list)
-    rejected: list[tuple[str, str]] = field(default_factory=list)
+    rejected_files: int = 0
 
 
 def rejected_root(where: Zones) -> str:
@@ -71,16 +72,19 @@ def load_release_files(
     """
     spec = release_spec(spec)
     current_lines, accepted, rejected = R.current_release(lines)
-    rejected_rows = rejected.collect()  # one row per rejected file
-    if rejected_rows:
-        rejected.withColumn("listed_at", F.current_timestamp()).write.mode("append").parquet(rejected_root(where))
-    cells = _cells(current_lines, accepted, spec)
-    present = sorted(int(r["year"]) for r in cells.select("year").distinct().collect() if r["year"] is not None)
+    run_id = uuid.uuid4().hex
+    listed = rejected.withColumn("run_id", F.lit(run_id)).withColumn("listed_at", F.current_timestamp())
+    listed.write.mode("append").parquet(rejected_root(where))
+    rejected_count = spark.read.parquet(rejected_root(where)).where(F.col("run_id") == run_id).count()
+    # the years come from the accepted headers (one row per file), not from a pass over the data lines
+    header_years = accepted.select(F.explode("year_cols.year").alias("year")).distinct().collect()
+    present = sorted(int(r["year"]) for r in header_years if r["year"] is not None)
     loaded = incremental.table_loaded_years(spark, spec.table) if only_missing else set()
     years = [y for y in present if y not in loaded]
-    report = ReleaseLoad(years, [(r["file_name"], r["status"]) for r in rejected_rows])
+    report = ReleaseLoad(years, rejected_count)
     if not years:
         return report
+    cells = _cells(current_lines, accepted, spec)
     long = cells.where(F.col("year").isin(years)).select(
         "year", spec.key, M.cell_number(F.col("_cell")).alias(spec.measure), "file_name"
     )
