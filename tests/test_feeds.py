@@ -153,3 +153,12 @@ def test_preview_order(spark):
     assert rows[1] == (2, 1998, "North", 1)
     assert rows[2] == (3, 2001, None, 1)
     assert [r[0] for r in rows] == [1, 2, 3, 4, 5]
+
+
+def test_key_variants(spark):
+    # made-up keys: case, inner and outer spaces, a no-break space, a decomposed accent
+    keys = ["Kédo Block", "KÉDO BLOCK", " Kédo  Block ", "Kédo Block", "Kédo Block", "Kedo Block", "Solo", None, None]
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    got = {r["k"]: (r["canonical"], r["rows"], r["variants"]) for r in profile.key_variants(df, "k", "k").collect()}
+    assert set(got) == {"Kédo Block", "KÉDO BLOCK", " Kédo  Block ", "Kédo Block", "Kédo Block"}
+    assert {v for v in got.values()} == {(" Kédo  Block ", 1, 5)}

@@ -138,6 +138,11 @@ def area_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return profile.duplicate_source_keys(_area(spark, root), AREA.key_header, AREA.key)
 
 
+def area_key_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Area keys that differ only in case, spacing or Unicode form, for review."""
+    return profile.key_variants(_area(spark, root), AREA.key_header, AREA.key)
+
+
 def area_table_preview(spark: SparkSession, root: str) -> DataFrame:
     return profile.preview_rows(D.loaded(spark, root, "area"), AREA.key, AREA.measure)
 

@@ -123,3 +123,32 @@ def preview_rows(table_rows: DataFrame, key: str, measure: str, n: int = 5) -> D
     return first.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"), "year", key, measure
     )
+
+
+# Runs of white space, including no-break and other horizontal spaces.
+SPACE_RUNS = r"[\s\h]+"
+
+
+def key_variants(wide: DataFrame, key_header: str, key: str) -> DataFrame:
+    """Keys that differ only in case, spacing or Unicode form: (canonical, key, rows, variants).
+
+    A key's comparison form collapses runs of white space (no-break spaces
+    included) to one space, trims it, and compares under the case-insensitive
+    Unicode collation, which also equates composed and decomposed accents
+    but keeps different accents apart. One row per published variant of a
+    form that has two or more variants; ``canonical`` is the smallest variant
+    by code point. Keys are first counted per variant (map-side combined), so
+    the window over a form sees one row per variant, not per source row.
+    """
+    k = F.col(quoted(key_header))
+    form = F.collate(F.btrim(F.regexp_replace(k, SPACE_RUNS, " "), F.lit(" ")), "UNICODE_CI")
+    per_variant = (
+        wide.where(k.isNotNull())
+        .groupBy(form.alias("_form"), k.alias(key))
+        .agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    )
+    w = Window.partitionBy("_form")
+    ranked = per_variant.select(
+        key, "rows", F.count(F.lit(1)).over(w).cast("long").alias("variants"), F.min(key).over(w).alias("canonical")
+    )
+    return ranked.where(F.col("variants") >= 2).select("canonical", key, "rows", "variants")
