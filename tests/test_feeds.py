@@ -2,7 +2,6 @@
 
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
 
 from yearloom.functions.headers import year_columns
 from yearloom.operators import feeds, incremental, profile, reconcile

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yearloom.functions import measure as M
 from yearloom.functions.headers import quoted, year_columns
 from yearloom.operators import incremental, reshape
 from yearloom.spec import DatasetSpec
