@@ -219,3 +219,53 @@ def test_failure_in_one_dataset_leaves_the_other(spark, sparse, where):
     )
     assert list(failed) == ["bad"] and done[0].years == [2001, 2002, 2003]
     assert sum(_table(spark, spec).values()) == 9
+
+
+def test_long_layout_order_and_raw_header(spark, sparse, where):
+    spec = _spec(spark)
+    load.load_incremental(spark, spec, sparse, load.Zones(spec, where))
+    assert zones.read_table(spark, spec).columns == ["year", "zone", "incidents"]
+    header = None
+    for root, _, files in os.walk(spec.raw_root(where)):
+        for f in files:
+            if f.endswith(".csv"):
+                with open(os.path.join(root, f)) as fh:
+                    header = fh.readline().strip()
+    assert header == "year,zone,incidents"
+
+
+def test_raw_files_bind_by_position(spark, where):
+    spec = _spec(spark)
+    folder = os.path.join(spec.raw_root(where), "dir_year=2005")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.csv"), "w") as fh:
+        fh.write("Year,States/UTs,Accidents\n2005, Spaced ,76.0\n2005,Plain,\n")
+    rows = {tuple(r) for r in zones.read_raw_long(spark, spec, spec.raw_root(where)).collect()}
+    assert rows == {(2005, " Spaced ", 76.0), (2005, "Plain", None)}
+
+
+def test_empty_year_list_gives_typed_empty_frame(spark, sparse):
+    from yearloom.operators import reshape
+
+    df = reshape.long_counts(sparse, "Zone/Area", [], "zone", "incidents")
+    assert df.count() == 0 and df.dtypes == [("year", "int"), ("zone", "string"), ("incidents", "int")]
+
+
+def test_absent_table_scans_as_no_rows(spark):
+    from yearloom.operators import incremental
+
+    assert incremental.scan_table_years(spark, "no_such_db_table").count() == 0
+    assert incremental.table_loaded_years(spark, "no_such_db_table") == set()
+
+
+def test_curated_zone_equals_table_after_loads(spark, sparse, where):
+    from yearloom.plans.verify import verify_zones
+
+    spec = _spec(spark)
+    _seed(spark, spec, [(2001, "North", 10)])
+    load.load_incremental(spark, spec, sparse, load.Zones(spec, where))
+    checks = {r["year"]: (r["parquet_rows"], r["table_rows"], r["matches"]) for r in verify_zones(spark, spec, spec.parquet_root(where)).collect()}
+    assert checks == {2002: (3, 3, True), 2003: (3, 3, True)}
+    spark.sql(f"INSERT INTO {spec.table} PARTITION (year = 2003) SELECT 'Extra', 1")
+    bad = {r["year"]: r["differing_rows"] for r in verify_zones(spark, spec, spec.parquet_root(where)).collect()}
+    assert bad == {2002: 0, 2003: 1}
