@@ -55,14 +55,17 @@ def area_column_years(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_without_serial(spark: SparkSession, root: str) -> DataFrame:
+    """Every area release row with all columns but the printed serial, values unchanged."""
     return reshape.drop_serial_column(_area(spark, root))
 
 
 def area_year_slice(spark: SparkSession, root: str) -> DataFrame:
+    """The key and the 2010 column of every area release row, as stored."""
     return reshape.select_year_slice(_area(spark, root), AREA.key_header, SLICE_YEAR)
 
 
 def area_slice_renamed(spark: SparkSession, root: str) -> DataFrame:
+    """The 2010 slice with the key named ``area`` and the year column named ``accidents``."""
     wide = _area(spark, root)
     slice_ = reshape.select_year_slice(wide, AREA.key_header, SLICE_YEAR)
     column = reshape.year_column_name(wide, SLICE_YEAR)
@@ -70,10 +73,12 @@ def area_slice_renamed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_slice_with_year(spark: SparkSession, root: str) -> DataFrame:
+    """The renamed 2010 slice with the year added as a constant int column."""
     return reshape.add_year_literal(area_slice_renamed(spark, root), SLICE_YEAR)
 
 
 def area_slice_long_order(spark: SparkSession, root: str) -> DataFrame:
+    """The 2010 slice in long layout order: year, area, accidents (text as stored)."""
     return reshape.reorder_columns(area_slice_with_year(spark, root), AREA.key, AREA.measure)
 
 
@@ -115,6 +120,7 @@ def area_cell_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_missing_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Per year column of the area release: cells, missing cells and unreadable cells."""
     return profile.missing_cell_counts(_area(spark, root), _area_years(spark, root))
 
 
@@ -127,14 +133,17 @@ def area_unreadable_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Name, position, type and non-null count of every area release column."""
     return profile.profile_columns(_area(spark, root))
 
 
 def area_approx_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct non-null values of every area release column (HyperLogLog++)."""
     return profile.approx_distinct_values(_area(spark, root))
 
 
 def area_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Area keys on two or more release rows, with row and distinct-row counts."""
     return profile.duplicate_source_keys(_area(spark, root), AREA.key_header, AREA.key)
 
 
@@ -144,6 +153,7 @@ def area_key_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_table_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first five area table rows in a repeatable order, numbered."""
     return profile.preview_rows(D.loaded(spark, root, "area"), AREA.key, AREA.measure)
 
 
@@ -156,15 +166,18 @@ def area_table_years(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_distinct_years(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct year values of the area table, a null year being one of them."""
     return incremental.distinct_years(area_table_years(spark, root))
 
 
 def area_unloaded_years(spark: SparkSession, root: str) -> DataFrame:
+    """Area release years that the area table lacks (a null table year removes nothing)."""
     source = incremental.years_frame(spark, [y.year for y in _area_years(spark, root)])
     return incremental.except_years(source, D.loaded(spark, root, "area"))
 
 
 def area_work_list(spark: SparkSession, root: str) -> DataFrame:
+    """The missing area years numbered in ascending order: the run's work list."""
     return incremental.sort_years(area_unloaded_years(spark, root))
 
 
@@ -218,18 +231,22 @@ def _area_after_next_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_yearly_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and accidents per year of the area table as the next load leaves it."""
     return feeds.yearly_totals(_area_after_next_load(spark, root), AREA.measure)
 
 
 def top_areas_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """The ten areas with the most accidents per year, after the next load."""
     return feeds.top_keys_by_year(_area_after_next_load(spark, root), AREA.key, AREA.measure, n=10)
 
 
 def area_year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    """Change in accidents per area from one year to the next, after the next load."""
     return feeds.year_over_year(_area_after_next_load(spark, root), AREA.key, AREA.measure)
 
 
 def collision_type_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each collision type's share of the year's people killed, after the next load."""
     base = feeds.table_after_next_load(D.wide(spark, root, "collision"), D.loaded(spark, root, "collision"), COLLISION)
     return feeds.share_by_year(base, COLLISION.key, COLLISION.measure)
 
@@ -238,14 +255,17 @@ def collision_type_share(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_unloaded_entities(spark: SparkSession, root: str) -> DataFrame:
+    """Release keys that a loaded area year lacks in the table (never picked up by whole-year loads)."""
     return reconcile.unloaded_new_entities(_area(spark, root), D.loaded(spark, root, "area"), AREA)
 
 
 def area_source_table_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Rows where the area table and the current release disagree for loaded years."""
     return reconcile.source_table_diff(_area(spark, root), D.loaded(spark, root, "area"), AREA)
 
 
 def year_sums_by_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Per dataset and year: release rows and cleaned sum against table rows and sum."""
     parts = [
         reconcile.reconcile_year_sums(D.wide(spark, root, s.name), D.loaded(spark, root, s.name), s).select(
             F.lit(s.name).alias("dataset"), "*"
@@ -256,6 +276,7 @@ def year_sums_by_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loaded_year_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Years missing inside each table's loaded range, which the next load will fill."""
     parts = [
         reconcile.loaded_year_gaps(D.loaded(spark, root, s.name)).select(F.lit(s.name).alias("dataset"), "year")
         for s in (AREA, COLLISION)
@@ -271,22 +292,27 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def release_header_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every header field of every release file, by position."""
     return R.header_fields(_lines(spark, root))
 
 
 def release_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Every cell of every release file as text, bound to its header field by position."""
     return R.wide_cells(_lines(spark, root))
 
 
 def release_typed_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Every year cell of every release file as a whole number, with the row's key."""
     return R.typed_cells(_lines(spark, root), key="road_category")
 
 
 def release_header_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Header check of every release file: field and year counts, year span, status."""
     return R.validate_headers(_lines(spark, root))
 
 
 def latest_release_files(spark: SparkSession, root: str) -> DataFrame:
+    """The current release file of each regional office (the one that landed last)."""
     return R.latest_files(_lines(spark, root))
 
 
