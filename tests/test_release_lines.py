@@ -162,3 +162,35 @@ def test_table_header_status_matches_python(spark, table_lines):
     got = {r["file_name"]: r["status"] for r in R.validate_headers(df).collect()}
     want = {name: brute.status(brute.parse_file(lines)[0][1]) for name, (_, lines) in files.items()}
     assert got == want
+
+
+def test_revision_changes_match_python(spark, table_lines):
+    df, files = table_lines
+    got = Counter(tuple(r) for r in R.revision_changes(df).collect())
+    by_office = {}
+    for name, (mod, _) in files.items():
+        office = brute.re.search(r"office_[0-9]+_[0-9]+", name).group(0)
+        by_office.setdefault(office, []).append((mod, name))
+    want = Counter()
+    for office, versions in by_office.items():
+        versions.sort()
+        for (_, prev), (_, cur) in zip(versions, versions[1:]):
+            heads = {n: brute.parse_file(files[n][1])[0][1] for n in (prev, cur)}
+            if any(brute.status(h) != "ok" for h in heads.values()):
+                continue
+            common = {y for _, y in brute.year_positions(heads[prev])} & {y for _, y in brute.year_positions(heads[cur])}
+            cur_rows = Counter((y, k, c) for _, y, k, c in brute.long_rows(files, [cur]) if y in common)
+            prev_rows = Counter((y, k, c) for _, y, k, c in brute.long_rows(files, [prev]) if y in common)
+            for t in set(cur_rows) | set(prev_rows):
+                d = cur_rows[t] - prev_rows[t]
+                if d:
+                    want[(office, cur, prev, *t, "revision_only" if d > 0 else "previous_only", abs(d))] += 1
+    assert got == want
+
+
+def test_revision_changes_small(spark):
+    lines = _lines_frame(spark, {k: v for k, v in FILES.items() if "office_000_001" in k})
+    got = {(r["year"], r["road_category"], r["persons_injured"]): (r["side"], r["copies"]) for r in R.revision_changes(lines).collect()}
+    assert got[(2020, "Others", 1)] == ("revision_only", 1)
+    assert got[(2020, "Others", 0)] == ("previous_only", 2)
+    assert all(y in (2020, 2021) for y, _, _ in got)

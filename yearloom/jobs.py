@@ -316,6 +316,11 @@ def latest_release_files(spark: SparkSession, root: str) -> DataFrame:
     return R.latest_files(_lines(spark, root))
 
 
+def release_revision_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Cells each revised release file changed against the file it replaces, for years both hold."""
+    return R.revision_changes(_lines(spark, root))
+
+
 def road_injury_rows(spark: SparkSession, root: str) -> DataFrame:
     """What a first load of the current release files holds, without writing."""
     spec = D.registry(spark, root)["road_injuries"]

@@ -18,7 +18,7 @@ only of ASCII digits are year columns.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yearloom.functions import measure as M
@@ -203,3 +203,49 @@ def current_release(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     accepted = heads.where(F.col("status") == F.lit(OK))
     rejected = heads.where(F.col("status") != F.lit(OK)).select("file_name", "status")
     return current_lines, accepted, rejected
+
+
+def revision_pairs(lines: DataFrame) -> DataFrame:
+    """(office, file_name, previous_file): each file and the file of its office it replaces.
+
+    Files of an office are ordered by landing time (then name); the window
+    holds one row per file of one office.
+    """
+    w = Window.partitionBy("office").orderBy("modified_at", "file_name")
+    files = file_stats(lines).select("office", "file_name", F.lag("file_name").over(w).alias("previous_file"))
+    return files.where(F.col("previous_file").isNotNull())
+
+
+def revision_changes(lines: DataFrame, key: str = "road_category", measure: str = "persons_injured") -> DataFrame:
+    """What each revised file changed against the file it replaces, for years both hold.
+
+    Both files must have an ``ok`` header. Rows of the two files are compared
+    as multisets of (year, key, count): (office, file_name, previous_file,
+    year, key, count, side, copies), where ``side`` is ``revision_only`` or
+    ``previous_only`` and ``copies`` how many more copies that side has.
+    """
+    heads = file_headers(lines).where(F.col("status") == F.lit(OK))
+    years = heads.select("file_name", F.transform("year_cols", lambda s: s["year"]).alias("years"))
+    pairs = (
+        revision_pairs(lines)
+        .join(years, "file_name")
+        .join(years.withColumnRenamed("file_name", "previous_file").withColumnRenamed("years", "previous_years"), "previous_file")
+        .select("office", "file_name", "previous_file", F.array_intersect("years", "previous_years").alias("common"))
+    )
+    cells = _year_cells(_data_with_headers(lines, heads.select("file_name", "year_cols")), key).select(
+        "file_name", "year", key, M.cell_count(F.col("cell")).alias(measure)
+    )
+    as_revision = cells.join(pairs, "file_name").withColumn("_d", F.lit(1))
+    as_previous = (
+        cells.withColumnRenamed("file_name", "previous_file").join(pairs, "previous_file").withColumn("_d", F.lit(-1))
+    )
+    cols = ["office", "file_name", "previous_file", "year", key, measure, "_d"]
+    both = as_revision.where(F.array_contains("common", F.col("year"))).select(*cols).unionByName(
+        as_previous.where(F.array_contains("common", F.col("year"))).select(*cols)
+    )
+    delta = both.groupBy(*cols[:-1]).agg(F.sum("_d").alias("_delta")).where(F.col("_delta") != 0)
+    return delta.select(
+        *cols[:-1],
+        F.when(F.col("_delta") > 0, F.lit("revision_only")).otherwise(F.lit("previous_only")).alias("side"),
+        F.abs("_delta").cast("long").alias("copies"),
+    )
