@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from yearloom.functions import measure as M
 
+# Made-up cells, junk included on purpose:
 # (cell text, count the load writes, value kept by the parser, missing?, unreadable?)
 CELLS = [
     ("76", 76, 76.0, False, False),

@@ -27,6 +27,7 @@ def _lines_frame(spark, files):
     return spark.createDataFrame(rows, "file_name string, modified_at timestamp, line_no long, line string")
 
 
+# made-up field texts with commas, quotes and spaces
 field_text = st.text(alphabet=st.sampled_from(list('ab ,"é\t1.')), max_size=8)
 
 
