@@ -9,9 +9,11 @@ repaired by running the job again:
    are loaded.
 
 Every year to load comes out of one unpivot of the wide release, restricted to
-those years' columns; the long rows are kept (memory, spilling to disk) for the
-two zone writes and released afterwards, and the table is filled from the
-curated zone it must equal, reading only those years' folders.
+those years' columns. The long rows are rebalanced on the year once and kept
+on the executors' disks for the two zone writes (the first write fills the
+cache, the second reads it instead of scanning, unpivoting and shuffling
+again), then released; the table is filled from the curated zone it must
+equal, reading only those years' folders.
 """
 
 from __future__ import annotations
@@ -79,7 +81,7 @@ def write_year_zones(
     """Write raw and curated folders for ``years`` (and the quarantine list)."""
     long = reshape.long_raw(wide, spec.key_header, years, spec.key, spec.measure)
     # one shuffle arranges the rows for both zone writes; the cached rows feed both
-    long = zones.arrange_for_write(long, files_per_year).persist(StorageLevel.MEMORY_AND_DISK)
+    long = zones.arrange_for_write(long, files_per_year).persist(StorageLevel.DISK_ONLY)
     try:
         zones.write_raw(long, spec, where.raw, arranged=True)
         cleaned = long.select("year", spec.key, M.fill_zero(M.truncate_to_int(F.col(spec.measure))).alias(spec.measure))

@@ -88,7 +88,7 @@ def load_release_files(
     long = cells.where(F.col("year").isin(years)).select(
         "year", spec.key, M.cell_number(F.col("_cell")).alias(spec.measure), "file_name"
     )
-    long = zones.arrange_for_write(long, None).persist(StorageLevel.MEMORY_AND_DISK)
+    long = zones.arrange_for_write(long, None).persist(StorageLevel.DISK_ONLY)
     try:
         zones.write_raw(long, spec, where.raw, arranged=True)
         cleaned = long.select("year", spec.key, M.fill_zero(M.truncate_to_int(F.col(spec.measure))).alias(spec.measure), "file_name")
