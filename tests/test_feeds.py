@@ -161,3 +161,12 @@ def test_key_variants(spark):
     got = {r["k"]: (r["canonical"], r["rows"], r["variants"]) for r in profile.key_variants(df, "k", "k").collect()}
     assert set(got) == {"Kédo Block", "KÉDO BLOCK", " Kédo  Block ", "Kédo Block", "Kédo Block"}
     assert {v for v in got.values()} == {(" Kédo  Block ", 1, 5)}
+
+
+def test_empty_release_still_lists_its_years(spark):
+    wide = spark.createDataFrame([], "sl_no string, area_unit string, y2001 string, y2002 string")
+    loaded = spark.createDataFrame([(2002, "a", 5)], "year int, area string, accidents int")
+    cells = {tuple(r) for r in profile.missing_cell_counts(wide, year_columns(wide.columns)).collect()}
+    assert cells == {(2001, 0, 0, 0), (2002, 0, 0, 0)}
+    sums = {tuple(r) for r in reconcile.reconcile_year_sums(wide, loaded, SPEC).collect()}
+    assert sums == {(2001, 0, 0, 0, 0), (2002, 0, 0, 1, 5)}

@@ -61,16 +61,22 @@ def missing_cell_counts(wide: DataFrame, years: Iterable[YearColumn]) -> DataFra
 
     Cells are unpivoted and counted per year: each task keeps one small
     partial count per year, so the work is one scan and a shuffle of a few
-    rows per task whatever the number of year columns.
+    rows per task whatever the number of year columns. Every year column gets
+    a row, with zeros when the release has no rows.
     """
     from yearloom.operators.reshape import unpivot_years
 
+    years = list(years)
     marked = wide.withColumn("_row", F.lit(None).cast("string"))
     cells = unpivot_years(marked, key_header="_row", years=years, key="_k", measure="_cell")
-    return cells.groupBy("year").agg(
-        F.count(F.lit(1)).cast("long").alias("cells"),
-        F.count_if(M.is_missing(F.col("_cell"))).cast("long").alias("missing"),
-        F.count_if(M.is_unreadable(F.col("_cell"))).cast("long").alias("unreadable"),
+    counted = cells.groupBy("year").agg(
+        F.count(F.lit(1)).alias("cells"),
+        F.count_if(M.is_missing(F.col("_cell"))).alias("missing"),
+        F.count_if(M.is_unreadable(F.col("_cell"))).alias("unreadable"),
+    )
+    all_years = wide.sparkSession.createDataFrame([(y.year,) for y in years], "year int")
+    return all_years.join(counted, "year", "left").select(
+        "year", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("cells", "missing", "unreadable")]
     )
 
 

@@ -30,11 +30,13 @@ def reconcile_year_sums(wide: DataFrame, loaded_rows: DataFrame, spec: DatasetSp
     counts), each task combining its rows before the shuffle.
     """
     years = year_columns(wide.columns, spec.year_pattern)
-    source = (
+    counted = (
         reshape.long_counts(wide, spec.key_header, years, spec.key, spec.measure)
         .groupBy("year")
         .agg(F.count(F.lit(1)).cast("long").alias("source_rows"), F.sum(spec.measure).cast("long").alias("source_sum"))
     )
+    # every year column is a source year, even when the release has no rows
+    source = incremental.years_frame(wide.sparkSession, [y.year for y in years]).join(counted, "year", "left")
     table = (
         loaded_rows.where(F.col("year").isNotNull())
         .groupBy(F.col("year").cast("int").alias("year"))
