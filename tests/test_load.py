@@ -269,3 +269,13 @@ def test_curated_zone_equals_table_after_loads(spark, sparse, where):
     spark.sql(f"INSERT INTO {spec.table} PARTITION (year = 2003) SELECT 'Extra', 1")
     bad = {r["year"]: r["differing_rows"] for r in verify_zones(spark, spec, spec.parquet_root(where)).collect()}
     assert bad == {2002: 0, 2003: 1}
+
+
+def test_raw_zone_years_from_listing(spark, sparse, where):
+    spec = _spec(spark)
+    load.backfill_raw(spec, sparse, load.Zones(spec, where))
+    assert zones.raw_zone_years(spark, spec.raw_root(where)) == [2001, 2002, 2003]
+    raw = zones.read_raw_zone(spark, spec.raw_root(where))
+    years = load.repair_from_raw(spark, spec, raw, load.Zones(spec, where), zones.raw_zone_years(spark, spec.raw_root(where)))
+    assert years == [2001, 2002, 2003]
+    assert _table(spark, spec) == Counter(SPARSE_ROWS)

@@ -190,9 +190,15 @@ def leftover_years(raw_fields: DataFrame) -> list[int]:
     return sorted(int(r["dir_year"]) for r in raw_fields.select("dir_year").distinct().collect())
 
 
-def repair_from_raw(spark: SparkSession, spec: DatasetSpec, raw_fields: DataFrame, where: Zones) -> list[int]:
-    """Reload every year folder of the raw zone, each on its own."""
-    years = leftover_years(raw_fields)
+def repair_from_raw(
+    spark: SparkSession, spec: DatasetSpec, raw_fields: DataFrame, where: Zones, years: list[int] | None = None
+) -> list[int]:
+    """Reload every year folder of the raw zone, each on its own.
+
+    ``years`` may come from :func:`yearloom.sinks.zones.raw_zone_years` (a
+    file listing); otherwise the folders are read from ``raw_fields``.
+    """
+    years = leftover_years(raw_fields) if years is None else sorted(years)
     for y in years:
         reload_year(spark, spec, raw_fields, y, where)
     return years

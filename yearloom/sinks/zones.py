@@ -24,6 +24,7 @@ reads back as null.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable
 
@@ -99,6 +100,13 @@ def read_raw_zone(spark: SparkSession, raw_root: str, extra: tuple[str, ...] = (
     return spark.read.schema(raw_schema(extra)).options(**CSV_READ_OPTIONS).csv(raw_root)
 
 
+def raw_zone_years(spark: SparkSession, raw_root: str) -> list[int]:
+    """The year folders of a raw zone, from the file listing alone (no file is read)."""
+    files = read_raw_zone(spark, raw_root).inputFiles()
+    found = {re.search(r"/dir_year=([0-9]+)/", f) for f in files}
+    return sorted({int(m.group(1)) for m in found if m})
+
+
 def read_raw_long(spark: SparkSession, spec: DatasetSpec, raw_root: str) -> DataFrame:
     """The raw zone as long rows (year int, key, measure double), as written."""
     fields = read_raw_zone(spark, raw_root, spec.extra)
