@@ -218,6 +218,22 @@ def run_for_each(
     return done, failed
 
 
+def monthly_load(
+    spark: SparkSession, specs: dict[str, DatasetSpec], wides: dict[str, DataFrame], root: str
+) -> tuple[list[LoadReport], dict[str, BaseException]]:
+    """The scheduled run: an incremental load of every dataset that has a wide release.
+
+    Each dataset is gated on its own missing years and loaded on its own; a
+    failure in one is reported and leaves the others' writes intact.
+    """
+    jobs = {
+        name: (lambda s=specs[name], w=wides[name]: load_incremental(spark, s, w, Zones(s, root)))
+        for name in specs
+        if name in wides
+    }
+    return run_for_each(jobs)
+
+
 class LoadFailed(RuntimeError):
     def __init__(self, failed: dict[str, BaseException]):
         super().__init__("; ".join(f"{k}: {v!r}" for k, v in failed.items()))
