@@ -52,11 +52,14 @@ def spread(df: DataFrame) -> DataFrame:
 
     A release is often one file of one row group, which Spark reads in a
     single task; every per-row step after it (unpivot into one row per year,
-    parsing, the writes) would then run on one core. Such an input is dealt round-robin over the
-    session's parallelism. A large input already has more splits than cores and
-    is left as it is, so this never adds a shuffle at scale.
+    parsing, the writes) would then run on one core. Such an input is dealt
+    round-robin over the session's cores, in at most as many parts as the
+    session's shuffle partitions (already sized for its workload). A large
+    input already has more splits than that and is left as it is, so this never
+    adds a shuffle at scale.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    target = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
