@@ -49,3 +49,8 @@ def test_next_load_plan_has_no_shuffle(spark, root):
     wide, loaded = D.table(spark, root, "area_wide"), D.table(spark, root, "area_loaded")
     plan = _plan(feeds.next_load_rows(wide, loaded, AREA))
     assert "Exchange" not in plan and "Expand" in plan
+
+
+def test_year_totals_broadcast_under_a_known_bound(spark, root):
+    plan = _plan(jobs.collision_type_share(spark, root))
+    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan

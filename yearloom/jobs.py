@@ -247,8 +247,10 @@ def area_year_over_year(spark: SparkSession, root: str) -> DataFrame:
 
 def collision_type_share(spark: SparkSession, root: str) -> DataFrame:
     """Each collision type's share of the year's people killed, after the next load."""
-    base = feeds.table_after_next_load(D.wide(spark, root, "collision"), D.loaded(spark, root, "collision"), COLLISION)
-    return feeds.share_by_year(base, COLLISION.key, COLLISION.measure)
+    base, years = feeds.table_and_years_after_next_load(
+        D.wide(spark, root, "collision"), D.loaded(spark, root, "collision"), COLLISION
+    )
+    return feeds.share_by_year(base, COLLISION.key, COLLISION.measure, years_bound=len(years))
 
 
 # --- reconciliation ----------------------------------------------------------

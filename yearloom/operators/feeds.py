@@ -25,8 +25,23 @@ def next_load_rows(wide: DataFrame, loaded_rows: DataFrame | None, spec: Dataset
 
 def table_after_next_load(wide: DataFrame, loaded_rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Every table row plus the next load's rows, matched by name."""
+    return table_and_years_after_next_load(wide, loaded_rows, spec)[0]
+
+
+def table_and_years_after_next_load(
+    wide: DataFrame, loaded_rows: DataFrame, spec: DatasetSpec
+) -> tuple[DataFrame, set[int]]:
+    """The table after the next load, and the set of its non-null years.
+
+    The years are known on the driver anyway (the table's loaded years and the
+    release's year columns), so later steps can rely on their number.
+    """
+    loaded = incremental.loaded_year_set(loaded_rows)
+    source = year_columns(wide.columns, spec.year_pattern)
+    todo = incremental.missing_year_columns(source, loaded)
     table = loaded_rows.select(F.col("year").cast("int").alias("year"), spec.key, F.col(spec.measure).cast("int"))
-    return table.unionByName(next_load_rows(wide, loaded_rows, spec))
+    rows = table.unionByName(reshape.long_counts(wide, spec.key_header, todo, spec.key, spec.measure))
+    return rows, loaded | {y.year for y in todo}
 
 
 def yearly_totals(base: DataFrame, measure: str) -> DataFrame:
@@ -89,14 +104,23 @@ def year_over_year(base: DataFrame, key: str, measure: str) -> DataFrame:
     )
 
 
-def share_by_year(base: DataFrame, key: str, measure: str) -> DataFrame:
+# Largest number of year rows broadcast without asking the optimizer.
+BROADCAST_YEARS = 10_000
+
+
+def share_by_year(base: DataFrame, key: str, measure: str, years_bound: int | None = None) -> DataFrame:
     """(year, key, sum, share of the year's total); share null when the total is 0.
 
-    The year totals are one row per year; adaptive execution sees that at run
-    time and broadcasts them instead of shuffling the per-key sums by year.
+    The year totals have one row per year. When the caller knows how many
+    years there can be (``years_bound``) and that is small, the totals are
+    broadcast, so the per-key sums are never shuffled by year; otherwise
+    adaptive execution measures the totals at run time and broadcasts or joins
+    as their size allows.
     """
     sums = key_year_sums(base, key, measure)
     totals = sums.groupBy("year").agg(F.sum(measure).alias("_total"))
+    if years_bound is not None and years_bound <= BROADCAST_YEARS:
+        totals = F.broadcast(totals)
     return sums.join(totals, "year").select(
         "year",
         key,
