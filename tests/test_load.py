@@ -279,3 +279,13 @@ def test_raw_zone_years_from_listing(spark, sparse, where):
     years = load.repair_from_raw(spark, spec, raw, load.Zones(spec, where), zones.raw_zone_years(spark, spec.raw_root(where)))
     assert years == [2001, 2002, 2003]
     assert _table(spark, spec) == Counter(SPARSE_ROWS)
+
+
+def test_file_with_a_year_twice_is_an_error(spark, where):
+    spec = _spec(spark)
+    # made-up release whose header repeats 2002, with a provisional and a total column
+    wide = read_wide_csv(spark, _file("n,Zone/Area,2001,2002,2002,2003 (P),Total\n1,North,1,2,3,4,10\n"))
+    with pytest.raises(HeaderError):
+        load.load_incremental(spark, spec, wide, load.Zones(spec, where))
+    ok = read_wide_csv(spark, _file("n,Zone/Area,2001,2002,2003 (P),Total\n1,North,1,2,4,7\n"))
+    assert load.load_incremental(spark, spec, ok, load.Zones(spec, where)).years == [2001, 2002]
