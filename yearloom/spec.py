@@ -27,7 +27,7 @@ class DatasetSpec:
     measure: str  # measure column once loaded
     prefix: str  # folder of the dataset's raw and curated zones
     table: str  # warehouse table name
-    # The registry's raw measure type is kept for reference only: every dataset
+    # The registry's raw measure type is kept as information only: every dataset
     # reads its raw measure through the same decimal path, so a "76.0" in an
     # integer dataset is 76, never null.
     raw_measure_type: str = "double"
