@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.functions import measure as M
-from yearloom.functions.csvline import split_fields
 from yearloom.operators import incremental
 from yearloom.plans.load import Zones
 from yearloom.sinks import zones
@@ -47,19 +46,8 @@ def rejected_root(where: Zones) -> str:
 
 def _cells(lines: DataFrame, heads: DataFrame, spec: DatasetSpec) -> DataFrame:
     """(year, key, cell text, file_name) per data line and year column of accepted files."""
-    data = R.text_lines(lines).where(F.col("line_no") > 1).select(
-        "file_name", "line_no", split_fields(F.col("text")).alias("fields")
-    )
-    rows = data.join(heads.select("file_name", "year_cols"), "file_name")
-    exploded = rows.select(
-        "file_name", F.get(F.col("fields"), 1).alias(spec.key), "fields", F.explode("year_cols").alias("yc")
-    )
-    return exploded.select(
-        F.col("yc.year").cast("int").alias("year"),
-        spec.key,
-        F.get(F.col("fields"), F.col("yc.position") - 1).alias("_cell"),
-        "file_name",
-    )
+    cells = R.year_cells(lines, heads, spec.key)
+    return cells.select(F.col("year").cast("int").alias("year"), spec.key, F.col("cell").alias("_cell"), "file_name")
 
 
 def load_release_files(

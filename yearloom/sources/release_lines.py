@@ -137,6 +137,16 @@ def wide_cells(lines: DataFrame) -> DataFrame:
     )
 
 
+def year_cells(lines: DataFrame, heads: DataFrame, key: str) -> DataFrame:
+    """(file_name, line_no, year, key, cell) per data line and year column.
+
+    ``heads`` names the files to read and their year columns (a
+    :func:`file_headers` frame, possibly filtered); ``cell`` is the field's
+    unquoted text, null when the line is too short to have it.
+    """
+    return _year_cells(_data_with_headers(lines, heads.select("file_name", "year_cols")), key)
+
+
 def _year_cells(joined: DataFrame, key: str) -> DataFrame:
     """Explode each data line over its file's year columns: (..., year, key, cell)."""
     exploded = joined.select(
@@ -187,7 +197,7 @@ def release_counts(lines: DataFrame, heads: DataFrame, key: str, measure: str) -
     ``heads`` is a :func:`file_headers` frame, already limited to the files to
     load. An absent field counts 0, like a missing or unreadable one.
     """
-    cells = _year_cells(_data_with_headers(lines, heads.select("file_name", "year_cols")), key)
+    cells = year_cells(lines, heads, key)
     return cells.select("file_name", F.col("year").cast("int").alias("year"), key, M.cell_count(F.col("cell")).alias(measure))
 
 
@@ -232,7 +242,7 @@ def revision_changes(lines: DataFrame, key: str = "road_category", measure: str
         .join(years.withColumnRenamed("file_name", "previous_file").withColumnRenamed("years", "previous_years"), "previous_file")
         .select("office", "file_name", "previous_file", F.array_intersect("years", "previous_years").alias("common"))
     )
-    cells = _year_cells(_data_with_headers(lines, heads.select("file_name", "year_cols")), key).select(
+    cells = year_cells(lines, heads, key).select(
         "file_name", "year", key, M.cell_count(F.col("cell")).alias(measure)
     )
     as_revision = cells.join(pairs, "file_name").withColumn("_d", F.lit(1))
