@@ -25,9 +25,11 @@ from yearloom.sources import release_lines as R
 from yearloom.spec import DatasetSpec
 from yearloom.workspace import fresh_database, fresh_folder
 
+# The year whose column the single-slice jobs project.
 SLICE_YEAR = 2010
 # The years the next area load needs, as a fixed work list for the year filter.
 NEXT_AREA_YEARS = (2001, 2002, 2003, 2013, 2015, 2018, 2019, 2020, 2021, 2022, 2023, 2024)
+# The raw-zone year folder the raw scan reads.
 RAW_AREA_FOLDER = 2013
 
 

@@ -24,9 +24,12 @@ from pyspark.sql import functions as F
 from yearloom.functions import measure as M
 from yearloom.functions.csvline import line_text, split_fields
 
+# The regional office a release file comes from, as named in its file name.
 OFFICE_PATTERN = r"office_[0-9]+_[0-9]+"
+# A header field that is a year column: ASCII digits only.
 DIGITS = r"^[0-9]+$"
 
+# Header statuses, in the order they are checked; only "ok" files are loaded.
 OK = "ok"
 DUPLICATE_YEAR = "duplicate_year"
 BAD_YEAR = "bad_year"
