@@ -36,3 +36,17 @@ def test_monthly_reload_rebuild(spark):
     assert spark.table("cli_wh.area_road_accidents").count() == 4
     with pytest.raises(UnknownDatasetError):
         main(["reload", *args, "--dataset", "state", "--year", "2002"], spark)
+
+
+def test_monthly_lists_unreadable_cells(spark):
+    data, zones_root = _data(spark), fresh_folder(spark, "cli")
+    # a made-up second release with a junk cell
+    spark.createDataFrame([("9", "East", "n.a.", "4")], "sl_no string, area_unit string, y2001 string, y2002 string").write.mode(
+        "append"
+    ).parquet(os.path.join(data, "area_wide.parquet"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS cli_wh2 LOCATION '" + fresh_folder(spark, "cliwh") + "'")
+    main(["monthly", "--data", data, "--zones", zones_root, "--database", "cli_wh2"], spark)
+    listed = spark.read.schema("sl_no string, area string, cell string, year int").parquet(
+        f"{zones_root}/area_road_accidents/quarantine"
+    )
+    assert [tuple(r) for r in listed.select("sl_no", "area", "year", "cell").collect()] == [("9", "East", 2001, "n.a.")]

@@ -219,18 +219,26 @@ def run_for_each(
 
 
 def monthly_load(
-    spark: SparkSession, specs: dict[str, DatasetSpec], wides: dict[str, DataFrame], root: str
+    spark: SparkSession,
+    specs: dict[str, DatasetSpec],
+    wides: dict[str, DataFrame],
+    root: str,
+    *,
+    quarantine: bool = True,
 ) -> tuple[list[LoadReport], dict[str, BaseException]]:
     """The scheduled run: an incremental load of every dataset that has a wide release.
 
     Each dataset is gated on its own missing years and loaded on its own; a
-    failure in one is reported and leaves the others' writes intact.
+    failure in one is reported and leaves the others' writes intact. With
+    ``quarantine`` the unreadable cells of the loaded years are listed beside
+    the zones, keyed by the release's first column (its printed serial).
     """
-    jobs = {
-        name: (lambda s=specs[name], w=wides[name]: load_incremental(spark, s, w, Zones(s, root)))
-        for name in specs
-        if name in wides
-    }
+
+    def job(spec: DatasetSpec, wide: DataFrame) -> LoadReport:
+        serial = wide.columns[0] if quarantine else None
+        return load_incremental(spark, spec, wide, Zones(spec, root), serial_header=serial)
+
+    jobs = {name: (lambda s=specs[name], w=wides[name]: job(s, w)) for name in specs if name in wides}
     return run_for_each(jobs)
 
 
