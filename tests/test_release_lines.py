@@ -195,3 +195,22 @@ def test_revision_changes_small(spark):
     assert got[(2020, "Others", 1)] == ("revision_only", 1)
     assert got[(2020, "Others", 0)] == ("previous_only", 2)
     assert all(y in (2020, 2021) for y, _, _ in got)
+
+
+def test_office_coverage_matches_python(spark, table_lines):
+    df, files = table_lines
+    got = {r["office"]: tuple(r)[1:] for r in R.office_coverage(df).collect()}
+    current = brute.latest_per_office(files)
+    spans = {}
+    for name in current:
+        header = brute.parse_file(files[name][1])[0][1]
+        if brute.status(header) != "ok":
+            continue
+        years = sorted({y for _, y in brute.year_positions(header)})
+        spans[name] = (years[0], years[-1], len(years))
+    newest = max(last for _, last, _ in spans.values())
+    want = {
+        brute.re.search(r"office_[0-9]+_[0-9]+", n).group(0): (n, a, b, c, b - a + 1 - c, newest - b)
+        for n, (a, b, c) in spans.items()
+    }
+    assert got == want

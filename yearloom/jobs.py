@@ -320,6 +320,11 @@ def latest_release_files(spark: SparkSession, root: str) -> DataFrame:
     return R.latest_files(_lines(spark, root))
 
 
+def office_release_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per office: the year span of its current release and how many years it trails the newest."""
+    return R.office_coverage(_lines(spark, root))
+
+
 def release_revision_changes(spark: SparkSession, root: str) -> DataFrame:
     """Cells each revised release file changed against the file it replaces, for years both hold."""
     return R.revision_changes(_lines(spark, root))

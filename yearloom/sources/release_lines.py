@@ -262,3 +262,34 @@ def revision_changes(lines: DataFrame, key: str = "road_category", measure: str
         F.when(F.col("_delta") > 0, F.lit("revision_only")).otherwise(F.lit("previous_only")).alias("side"),
         F.abs("_delta").cast("long").alias("copies"),
     )
+
+
+def office_coverage(lines: DataFrame) -> DataFrame:
+    """Per office, the years its current release file covers and how far it lags.
+
+    (office, file_name, first_year, last_year, years, gaps, behind): ``years``
+    counts the file's distinct year columns, ``gaps`` the years missing inside
+    its span, and ``behind`` how many years its last year trails the newest
+    year of any office's current file. Only files with an ``ok`` header count.
+    The newest year is one number, computed once and brought to the driver.
+    """
+    current = latest_files(lines).select("office", "file_name")
+    heads = file_headers(lines.join(current.select("file_name"), "file_name", "left_semi")).where(
+        F.col("status") == F.lit(OK)
+    )
+    spans = heads.select(
+        "file_name",
+        F.array_min(F.transform("year_cols", lambda s: s["year"])).alias("first_year"),
+        F.array_max(F.transform("year_cols", lambda s: s["year"])).alias("last_year"),
+        F.size(F.array_distinct(F.transform("year_cols", lambda s: s["year"]))).alias("years"),
+    )
+    newest = spans.agg(F.max("last_year")).first()[0]
+    return current.join(spans, "file_name").select(
+        "office",
+        "file_name",
+        F.col("first_year").cast("int").alias("first_year"),
+        F.col("last_year").cast("int").alias("last_year"),
+        F.col("years").cast("int").alias("years"),
+        (F.col("last_year") - F.col("first_year") + 1 - F.col("years")).cast("int").alias("gaps"),
+        (F.lit(newest) - F.col("last_year")).cast("int").alias("behind"),
+    )
