@@ -289,3 +289,20 @@ def test_file_with_a_year_twice_is_an_error(spark, where):
         load.load_incremental(spark, spec, wide, load.Zones(spec, where))
     ok = read_wide_csv(spark, _file("n,Zone/Area,2001,2002,2003 (P),Total\n1,North,1,2,4,7\n"))
     assert load.load_incremental(spark, spec, ok, load.Zones(spec, where)).years == [2001, 2002]
+
+
+def test_layout_without_adaptive_execution(spark, sparse):
+    from yearloom.functions.headers import year_columns
+    from yearloom.operators import reshape
+    from yearloom.sinks.zones import arrange_for_write
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    long = reshape.long_counts(sparse, "Zone/Area", year_columns(sparse.columns, BARE_YEAR), "zone", "incidents")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        assert "RoundRobinPartitioning" in plan(arrange_for_write(long, None))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "RoundRobinPartitioning" not in plan(arrange_for_write(long, None))

@@ -56,10 +56,14 @@ def arrange_for_write(df: DataFrame, files_per_year: int | None, by: str = "year
     ``files_per_year`` asks for exactly that many round-robin partitions (so a
     year gets at most that many files). Otherwise rows are rebalanced on the
     year and adaptive execution sizes the tasks, splitting a big year over
-    several files and packing small years together.
+    several files and packing small years together. Without adaptive execution
+    a rebalance would put each year in one task, so rows are then dealt
+    round-robin over the shuffle partitions instead (more files, no hot task).
     """
     if files_per_year:
         return df.repartition(files_per_year)
+    if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() != "true":
+        return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return df.hint("rebalance", by)
 
 
