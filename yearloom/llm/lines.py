@@ -10,7 +10,6 @@ are shuffled, and the result stays the same.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,14 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearloom.llm.repeats import holds, seen_again_filter
 from yearloom.llm.textscan import FOLDED_CODES, SECOND_FOLDED_CODES, TextSlice, slices, span_hash
 
-#: Bits of each filter; 16 MB, which is also all that is broadcast.
-FILTER_BITS = 1 << 27
-#: Bits of the pieces in which filters are merged.
-SEGMENT_BITS = 1 << 21
-
-
 def _line_keys(part: TextSlice, second: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Fingerprints of the lines that hold a word (without outer white space, A-Z folded), which
     line each belongs to, the bounds of each text's lines, and second fingerprints if asked for."""
@@ -48,55 +42,10 @@ def _distinct_by_text(keys: np.ndarray, line: np.ndarray, bounds: np.ndarray) ->
     return order[new]
 
 
-def _bits(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return (keys & np.uint64(FILTER_BITS - 1)).astype(np.int64), (keys >> np.uint64(37)).astype(np.int64) % FILTER_BITS
-
-
-def _set(bits: np.ndarray, keys: np.ndarray) -> None:
-    for at in _bits(keys):
-        np.bitwise_or.at(bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
-
-
-def _holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    one, two = _bits(keys)
-    return ((bits[one >> 3] >> (one & 7)) & (bits[two >> 3] >> (two & 7)) & 1).astype(bool)
-
-
-def _fill_filters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    once, again = np.zeros(FILTER_BITS // 8, np.uint8), np.zeros(FILTER_BITS // 8, np.uint8)
-    for batch in batches:
-        for part in slices(batch.column("text")):
-            keys, line, bounds, _ = _line_keys(part)
-            keys, copies = np.unique(keys[_distinct_by_text(keys, line, bounds)], return_counts=True)
-            _set(again, keys[(copies > 1) | _holds(once, keys)])
-            _set(once, keys)
-    size = SEGMENT_BITS // 8
-    for i in range(FILTER_BITS // SEGMENT_BITS):
-        own = slice(i * size, (i + 1) * size)
-        if once[own].any():
-            pair = [pa.array([zlib.compress(x[own].tobytes(), 1)], pa.binary()) for x in (once, again)]
-            yield pa.RecordBatch.from_arrays([pa.array([i]), *pair], ["segment", "once", "again"])
-
-
-def _merge_filters(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    once, again = np.zeros(SEGMENT_BITS // 8, np.uint8), np.zeros(SEGMENT_BITS // 8, np.uint8)
-    for batch in batches:
-        for i in range(batch.num_rows):
-            new = np.frombuffer(zlib.decompress(batch.column("once")[i].as_py()), np.uint8)
-            again |= np.frombuffer(zlib.decompress(batch.column("again")[i].as_py()), np.uint8) | (once & new)
-            once |= new
-    merged = pa.array([zlib.compress(again.tobytes(), 1)], pa.binary())
-    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), merged], ["segment", "again"])
-
-
-def seen_again_filter(texts: DataFrame) -> np.ndarray:
-    """Bits of the lines that occur in more than one row of ``text``, and of a few others."""
-    merged = texts.mapInArrow(_fill_filters, "segment long, once binary, again binary").groupBy("segment").applyInArrow(_merge_filters, "segment long, again binary")
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in merged.toLocalIterator():
-        own = np.frombuffer(zlib.decompress(row.again), np.uint8)
-        bits[row.segment * len(own) : (row.segment + 1) * len(own)] = own
-    return bits
+def _keys_by_text(part: TextSlice) -> np.ndarray:
+    """Every key of every text, once for each text."""
+    keys, line, bounds, _ = _line_keys(part)
+    return keys[_distinct_by_text(keys, line, bounds)]
 
 
 def drop_common_lines(documents: DataFrame, min_documents: int) -> DataFrame:
@@ -109,14 +58,14 @@ def drop_common_lines(documents: DataFrame, min_documents: int) -> DataFrame:
     as documents of their own.
     """
     documents = documents.drop("n_lines", "n_dropped")
-    bits = documents.sparkSession.sparkContext.broadcast(seen_again_filter(documents.select("text")))
+    bits = documents.sparkSession.sparkContext.broadcast(seen_again_filter(documents.select("text"), _keys_by_text))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text")):
                 keys, line, bounds, more = _line_keys(part, second=True)
                 one = _distinct_by_text(keys, line, bounds)
-                one = one[_holds(bits.value, keys[one])]
+                one = one[holds(bits.value, keys[one])]
                 text = np.searchsorted(bounds, line[one], side="right") - 1 + part.first
                 columns = [batch.column("text_digest").take(pa.array(text)), pa.array(keys[one].view(np.int64)), pa.array(more[one].view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, ["text_digest", "line", "line_check"])

@@ -107,8 +107,9 @@ class TextSlice:
         np.cumsum(flags, out=total[1:])
         return total[self.offsets[1:]] - total[self.offsets[:-1]]
 
-    def words(self) -> Words:
-        space = SPACE[self.buf]
+    def words(self, gap: np.ndarray = SPACE) -> Words:
+        """Runs of bytes that aren't in ``gap``, none of which reaches over two texts."""
+        space = gap[self.buf]
         starts, ends = ~space, ~space
         starts[1:] &= space[:-1]
         ends[:-1] &= space[1:]
