@@ -147,24 +147,29 @@ def _latent_words(documents: DataFrame, items: Items, weights: np.ndarray) -> np
     return basis.astype(np.float32) * weights[:, None]
 
 
-def common_words(item: np.ndarray, answer: int, text: list[int]) -> tuple[float, float]:
+def word_places(item: np.ndarray) -> dict[int, int]:
+    """For each word of an item, a number whose set bits are the word's places."""
+    places: dict[int, int] = {}
+    for i, word in enumerate(item.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    return places
+
+
+def common_words(places: dict[int, int], size: int, answer: int, text: list[int]) -> tuple[float, float]:
     """Share of an item, and of its last sentence, in the longest common subsequence with a text.
 
     Rows of the dynamic programme are bits of one integer, so each word of the
     text costs a few operations.
     """
-    places: dict[int, int] = {}
-    for i, word in enumerate(item.tolist()):
-        places[word] = places.get(word, 0) | 1 << i
-    full = (1 << len(item)) - 1
+    full = (1 << size) - 1
     row = full
     for word in text:
         if word in places:
             found = row & places[word]
             row = ((row + found) | (row - found)) & full
     gone = full & ~row
-    last = max(len(item) - answer, 1)
-    return gone.bit_count() / max(len(item), 1), (gone >> answer).bit_count() / last
+    last = max(size - answer, 1)
+    return gone.bit_count() / max(size, 1), (gone >> answer).bit_count() / last
 
 
 def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -198,6 +203,7 @@ def _search(texts: DataFrame, items: Items, schema: str) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, weights, latent, directions, size = shared.value
+        places = [word_places(words) for words in items.words]
         for batch in batches:
             rows, ids, common, answered = [], [], [], []
             for part in slices(batch.column("text")):
@@ -216,7 +222,7 @@ def _search(texts: DataFrame, items: Items, schema: str) -> DataFrame:
                         continue
                     a = max(start[passage] - len(want), words.bounds[pair[0]])
                     b = min(start[passage] + 2 * STEP + len(want), words.bounds[pair[0] + 1])
-                    best[pair] = max(best.get(pair, (0, 0)), common_words(want, items.answers[item], numbers[a:b].tolist()))
+                    best[pair] = max(best.get(pair, (0, 0)), common_words(places[item], len(want), items.answers[item], numbers[a:b].tolist()))
                 for (row, item), (share, answer) in best.items():
                     if is_contaminated(share, answer):
                         rows.append(part.first + row)

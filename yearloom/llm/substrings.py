@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +68,14 @@ def _cover_grams(part: TextSlice) -> np.ndarray:
 def _repeated_strings(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sort the covers of one block; byte ranges of each text that lie in repeated strings."""
     table = pa.Table.from_batches(list(batches))
+    names = ["text_digest", "begin", "end"]
+    settled = table.filter(pa.compute.is_null(table.column("context"))).combine_chunks()
+    if settled.num_rows:
+        ends = pa.compute.add(settled.column("origin"), settled.column("size"))
+        yield from pa.table([settled.column("text_digest"), settled.column("origin"), ends], names).to_batches()
+    table = table.filter(pa.compute.is_valid(table.column("context")))
+    if not table.num_rows:
+        return
     context = [x.as_buffer() for x in table.column("context").combine_chunks()]
     size = np.array([x.size for x in context])
     pad = np.zeros(LENGTH, np.uint8)
@@ -98,7 +107,7 @@ def _repeated_strings(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator
     _, end = np.nonzero(edges == -1)
     origin = table.column("origin").to_numpy()[row]
     texts = table.column("text_digest").combine_chunks().take(pa.array(row))
-    yield pa.RecordBatch.from_arrays([texts, pa.array(origin + first), pa.array(origin + end - 1 + LENGTH)], ["text_digest", "begin", "end"])
+    yield pa.RecordBatch.from_arrays([texts, pa.array(origin + first), pa.array(origin + end - 1 + LENGTH)], names)
 
 
 def _ranked(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,8 +143,13 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
             for part in slices(batch.column("text")):
                 grams, owner, *_ = _covers(part)
                 seen = holds(bits.value, grams)
-                digests = batch.column("text_digest").take(pa.array(owner[seen] + part.first))
-                yield pa.RecordBatch.from_arrays([digests, pa.array(grams[seen].view(np.int64))], ["text_digest", "gram"])
+                # a gram counts once for each text, with the number of its places
+                order = np.lexsort((grams[seen], owner[seen]))
+                gram, owner = grams[seen][order], owner[seen][order]
+                new = np.flatnonzero(np.concatenate([[True], (gram[1:] != gram[:-1]) | (owner[1:] != owner[:-1])])[: len(gram)])
+                places = np.diff(np.append(new, len(gram)))
+                digests = batch.column("text_digest").take(pa.array(owner[new] + part.first))
+                yield pa.RecordBatch.from_arrays([digests, pa.array(gram[new].view(np.int64)), pa.array(places)], ["text_digest", "gram", "places"])
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -147,21 +161,28 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
                 of = np.repeat(np.arange(len(part)), wanted.value_lengths().to_numpy())
                 use = np.isin(mixed(grams ^ mixed(owner.astype(np.uint64))), mixed(keys ^ mixed(of.astype(np.uint64))))
                 grams, owner, at, first, last = (x[use] for x in (grams, owner, at, first, last))
+                # equal contexts in a slice are repeats as they stand; one of them is sent to be sorted with the rest
+                known = span_hash(part.prefix_hash(), first, last + LENGTH) ^ mixed((at - first).astype(np.uint64))
+                _, one, back, copies = np.unique(known, return_index=True, return_inverse=True, return_counts=True)
+                again = np.flatnonzero(copies[back] > 1)
+                row = np.concatenate([one, again])
+                spread = np.concatenate([grams[one], mixed(first[again].astype(np.uint64))])
                 columns = [
-                    pa.array((grams % np.uint64(blocks)).astype(np.int64)),
-                    batch.column("text_digest").take(pa.array(owner + part.first)),
-                    pa.array(first - part.offsets[owner]),
-                    pa.array(at - first),
-                    pa.array([part.buf[a : b + LENGTH].tobytes() for a, b in zip(first, last, strict=True)], pa.binary()),
+                    pa.array((spread % np.uint64(blocks)).astype(np.int64)),
+                    batch.column("text_digest").take(pa.array(owner[row] + part.first)),
+                    pa.array((first - part.offsets[owner])[row]),
+                    pa.array((at - first)[row]),
+                    pa.array((last + LENGTH - first)[row]),
+                    pa.array([part.buf[first[i] : last[i] + LENGTH].tobytes() for i in one] + [None] * len(again), pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["block", "text_digest", "origin", "before", "context"])
+                yield pa.RecordBatch.from_arrays(columns, ["block", "text_digest", "origin", "before", "size", "context"])
 
-    found = texts.select("text", "text_digest").mapInArrow(suspects, "text_digest binary, gram long")
-    repeated = found.groupBy("gram").count().where("count > 1").select("gram")
+    found = texts.select("text", "text_digest").mapInArrow(suspects, "text_digest binary, gram long, places long")
+    repeated = found.groupBy("gram").agg(F.sum("places").alias("all_places")).where("all_places > 1").select("gram")
     wanted = found.join(repeated, "gram").groupBy("text_digest").agg(F.collect_set("gram").alias("grams"))
     # one of each set of copies stands for them; copies as such are found by their digest
     sources = texts.select("text_digest", "text").join(wanted, "text_digest").dropDuplicates(["text_digest"])
-    covers = sources.mapInArrow(contexts, "block long, text_digest binary, origin long, before long, context binary")
+    covers = sources.mapInArrow(contexts, "block long, text_digest binary, origin long, before long, size long, context binary")
     ranges = covers.groupBy("block").applyInArrow(_repeated_strings, "text_digest binary, begin long, end long")
     copies = texts.groupBy("text_digest").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).cast("long").alias("end"))
     copies = copies.where(f"n > 1 and end >= {LENGTH}").select("text_digest", F.lit(0).cast("long").alias("begin"), "end")
