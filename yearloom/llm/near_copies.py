@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +80,7 @@ def _least_own(n: Column) -> Column:
     return n - F.ceil(n * SIMILAR / 100) + 1
 
 
-_COUNTED = "part long, bucket int, keys binary, owners binary, texts array<struct<doc_id: {kind}, text_digest: binary, n: long, class: binary>>"
+_TEXTS = "texts array<struct<doc_id: {kind}, text_digest: binary, n: long, class: binary>>"
 
 
 def _scatter(documents: DataFrame, buckets: int) -> DataFrame:
@@ -117,23 +118,32 @@ def _scatter(documents: DataFrame, buckets: int) -> DataFrame:
                 described = pa.ListArray.from_arrays(pa.array([0] * (len(filled) + 1) + [len(part)], pa.int32()), texts)
                 columns = [
                     pa.array(np.full(len(filled) + 1, number)),
-                    pa.array([*filled, -1], pa.int32()),
+                    pa.array([*filled, number % buckets], pa.int32()),
                     pa.array([*(key[cuts[i] : cuts[i + 1]].tobytes() for i in filled), b""], pa.binary()),
                     pa.array([*(owner[cuts[i] : cuts[i + 1]].tobytes() for i in filled), b""], pa.binary()),
                     described,
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["part", "bucket", "keys", "owners", "texts"])
 
-    return documents.mapInArrow(scatter, _COUNTED.format(kind=kind.simpleString()))
+    return documents.mapInArrow(scatter, "part long, bucket int, keys binary, owners binary, " + _TEXTS.format(kind=kind.simpleString()))
 
 
 def _own_shingles(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many shingles of a bucket each text has to itself."""
+    """How many shingles of a bucket each text has to itself; descriptions pass through."""
     parts, keys, owners = [], [], []
     for batch in batches:
-        parts += batch.column("part").to_pylist()
-        keys += [np.frombuffer(x.as_buffer(), np.uint32) for x in batch.column("keys")]
-        owners += [np.frombuffer(x.as_buffer(), np.uint32) for x in batch.column("owners")]
+        described = pa.compute.greater(pa.compute.list_value_length(batch.column("texts")), 0)
+        passed = batch.filter(described)
+        if passed.num_rows:
+            nothing = pa.array([b""] * passed.num_rows, pa.binary())
+            yield pa.RecordBatch.from_arrays([passed.column("part"), nothing, passed.column("texts")], ["part", "own", "texts"])
+        counted = batch.filter(pa.compute.invert(described))
+        kind = batch.schema.field("texts").type
+        parts += counted.column("part").to_pylist()
+        keys += [np.frombuffer(x.as_buffer(), np.uint32) for x in counted.column("keys")]
+        owners += [np.frombuffer(x.as_buffer(), np.uint32) for x in counted.column("owners")]
+    if not parts:
+        return
     every = np.concatenate(keys)
     order = np.argsort(every)
     same = every[order][1:] == every[order][:-1]
@@ -142,18 +152,22 @@ def _own_shingles(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     own[order[:-1][same]] = False
     cuts = np.concatenate([[0], np.cumsum([len(x) for x in keys])])
     counts = [np.bincount(owner[own[a:b]]).astype(np.uint32).tobytes() for owner, a, b in zip(owners, cuts[:-1], cuts[1:], strict=True)]
-    yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array(counts, pa.binary())], ["part", "own"])
+    yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int64()), pa.array(counts, pa.binary()), pa.array([[]] * len(parts), kind)], ["part", "own", "texts"])
 
 
 def _sum_own(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(0, np.int64)
+    """The texts of one slice, each with the shingles it has to itself over all buckets."""
+    total, texts = np.zeros(0, np.int64), []
     for batch in batches:
+        texts.append(batch.column("texts").flatten())
         for x in batch.column("own"):
             counts = np.frombuffer(x.as_buffer(), np.uint32)
             if len(counts) > len(total):
                 total = np.concatenate([total, np.zeros(len(counts) - len(total), np.int64)])
             total[: len(counts)] += counts
-    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()] * len(total), pa.int64()), pa.array(np.arange(len(total))), pa.array(total)], ["part", "owner", "own"])
+    described = pa.concat_arrays(texts)
+    total = np.concatenate([total, np.zeros(len(described) - len(total), np.int64)])
+    yield pa.RecordBatch.from_arrays([*described.flatten(), pa.array(total)], ["doc_id", "text_digest", "n", "class", "own"])
 
 
 def _class_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,13 +276,11 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select("doc_id", "text", F.unhex(F.md5(F.col("text").cast("binary"))).alias("text_digest"))
-    counted = staged(_scatter(texts, buckets), "shingles")
-    own = counted.where("bucket >= 0").select("part", "bucket", "keys", "owners").groupBy("bucket").applyInArrow(_own_shingles, "part long, own binary")
-    own = own.groupBy("part").applyInArrow(_sum_own, "part long, owner long, own long")
-    described = counted.where("bucket < 0").select("part", F.posexplode("texts").alias("owner", "x")).select("part", F.col("owner").cast("long").alias("owner"), "x.*")
-
-    alone = described.join(own, ["part", "owner"], "left").where((F.col("n") > 0) & (F.coalesce("own", F.lit(0)) < _least_own(F.col("n"))))
-    crowded = alone.select("text_digest").distinct()
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    own = _scatter(texts, buckets).groupBy("bucket").applyInArrow(_own_shingles, "part long, own binary, " + _TEXTS.format(kind=kind))
+    described = staged(own.groupBy("part").applyInArrow(_sum_own, f"doc_id {kind}, text_digest binary, n long, class binary, own long"), "texts")
+    shared = described.where((F.col("n") > 0) & (F.col("own") < _least_own(F.col("n"))))
+    crowded = shared.select("text_digest").distinct()
     sets = texts.join(crowded, "text_digest", "left_semi").select("text").mapInArrow(_class_sets, "class binary, n long, shingles binary")
     sets = staged(sets.dropDuplicates(["class"]), "classes")
     compared = _comparisons(staged(_candidate_groups(sets), "candidates"))
