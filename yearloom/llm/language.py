@@ -154,13 +154,16 @@ def _has_letter(part: TextSlice) -> np.ndarray:
     return found
 
 
-def predict_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def predict_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Language of every document: ``doc_id, lang_pred, score, accepted``.
 
     A text that is null or has no letter gets ``und``, score 0 and isn't
     accepted. Every other text gets the likeliest learned language and its
     calibrated probability. One row for each input row; other columns are ignored.
+    Without a model (no document of a known language) every text gets ``und``.
     """
+    if model is None:
+        return documents.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(False).alias("accepted"))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,5 +188,6 @@ def corpus_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     known = documents.where(~held_back(4, 2) & F.col("lang").isNotNull())
     chosen = F.broadcast(sampled_ids(known, TRAINING_SAMPLE))
     sample = known.join(chosen, "doc_id", "left_semi").where("text is not null").select("text", "lang").toPandas()
-    found = predict_languages(documents, train(sample.sort_values(["text", "lang"], ignore_index=True).sample(frac=1, random_state=1)))
+    sample = sample.sort_values(["text", "lang"], ignore_index=True).sample(frac=1, random_state=1)
+    found = predict_languages(documents, None if sample.empty else train(sample))
     return found.select("doc_id", held_back(4, 2).alias("held_out"), "lang_pred", "score", "accepted")
