@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from yearloom import datasets
 from yearloom.functions.headers import BARE_YEAR, HeaderError
 from yearloom.plans import load
 from yearloom.sinks import zones
@@ -143,6 +144,37 @@ def test_reload_uses_only_matching_year_fields(spark, where):
     assert _table(spark, spec) == Counter({(2013, " A ", 76): 1, (2013, "D", 0): 1, (2013, "E", 0): 1, (2014, "Keep", 1): 1})
 
 
+def test_reload_of_an_absent_year_changes_nothing(spark, where):
+    spec = _spec(spark)
+    _seed(spark, spec, [(2013, "Old", 5), (2014, "Keep", 1)])
+    raw = spark.createDataFrame([(2013, "2013", "A", "1")], "dir_year int, year string, entity string, measure string")
+    with pytest.raises(ValueError, match="2014"):
+        load.reload_year(spark, spec, raw, 2014, load.Zones(spec, where))
+    assert _table(spark, spec) == Counter({(2013, "Old", 5): 1, (2014, "Keep", 1): 1})
+
+
+def test_reload_without_valid_rows_empties_the_year(spark, where):
+    spec = _spec(spark)
+    _seed(spark, spec, [(2013, "Old", 5), (2014, "Keep", 1)])
+    zones.write_parquet(zones.read_table(spark, spec), spec, spec.parquet_root(where))
+    raw = spark.createDataFrame([(2013, "2012", "A", "1")], "dir_year int, year string, entity string, measure string")
+    load.reload_year(spark, spec, raw, 2013, load.Zones(spec, where))
+    assert _table(spark, spec) == Counter({(2014, "Keep", 1): 1})
+    assert [r["year"] for r in zones.read_parquet_zone(spark, spec, spec.parquet_root(where)).collect()] == [2014]
+
+
+def test_empty_and_null_keys_survive_the_raw_zone(spark, where):
+    spec = _spec(spark)
+    rows = [(2001, "", 1.0), (2001, None, 2.0), (2001, "A", None)]
+    zones.write_raw(spark.createDataFrame(rows, f"year int, {spec.key} string, {spec.measure} double"), spec, spec.raw_root(where))
+    assert {tuple(r) for r in zones.read_raw_long(spark, spec, spec.raw_root(where)).collect()} == set(rows)
+
+
+def test_an_absent_table_reads_as_empty(spark, where):
+    assert datasets.loaded(spark, where, "area").columns == ["year", "area", "accidents"]
+    assert datasets.loaded(spark, where, "collision").count() == 0
+
+
 def test_unknown_dataset_is_rejected():
     with pytest.raises(UnknownDatasetError):
         lookup({}, "state")
@@ -265,10 +297,11 @@ def test_curated_zone_equals_table_after_loads(spark, sparse, where):
     _seed(spark, spec, [(2001, "North", 10)])
     load.load_incremental(spark, spec, sparse, load.Zones(spec, where))
     checks = {r["year"]: (r["parquet_rows"], r["table_rows"], r["matches"]) for r in verify_zones(spark, spec, spec.parquet_root(where)).collect()}
-    assert checks == {2002: (3, 3, True), 2003: (3, 3, True)}
+    # 2001 came from elsewhere and has no folder
+    assert checks == {2001: (0, 1, False), 2002: (3, 3, True), 2003: (3, 3, True)}
     spark.sql(f"INSERT INTO {spec.table} PARTITION (year = 2003) SELECT 'Extra', 1")
     bad = {r["year"]: r["differing_rows"] for r in verify_zones(spark, spec, spec.parquet_root(where)).collect()}
-    assert bad == {2002: 0, 2003: 1}
+    assert bad == {2001: 1, 2002: 0, 2003: 1}
 
 
 def test_raw_zone_years_from_listing(spark, sparse, where):

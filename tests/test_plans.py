@@ -27,12 +27,8 @@ def test_unpivot_reads_only_chosen_year_columns(spark, root):
     assert "y2014" not in scan and "remarks" not in scan and "sl_no" not in scan
 
 
-def test_small_input_is_spread_over_the_cores(spark, root):
-    wide = D.wide(spark, root, "area")
-    assert wide.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    chosen = [y for y in year_columns(wide.columns) if y.year == 2013]
-    scan = [l for l in _plan(reshape.long_counts(wide, AREA.key_header, chosen, AREA.key, AREA.measure)).splitlines() if "FileScan" in l][0]
-    assert "y2014" not in scan and "remarks" not in scan
+def test_year_slice_has_no_shuffle(spark, root):
+    assert "Exchange" not in _plan(jobs.area_year_slice(spark, root))
 
 
 @pytest.mark.parametrize(

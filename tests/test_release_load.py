@@ -61,3 +61,22 @@ def test_first_then_monthly_loads(spark):
     assert rows.where((F.col("year") == 2021) & (F.col("road_category") == "Others")).first()["persons_injured"] == 2
     listed = {r["file_name"]: r["status"] for r in spark.read.parquet(rejected_root(where)).collect()}
     assert listed == {"r/office_000_002_2021.csv": "duplicate_year"}
+
+
+def test_an_office_that_lands_later_is_loaded_whole(spark):
+    spec = release_spec(
+        DatasetSpec(
+            "road_injuries", "Road Category", "road_category", "persons_injured", "injuries_by_road",
+            f"{fresh_database(spark, 'r')}.injuries", year_pattern=BARE_YEAR,
+        )
+    )
+    where = Zones(spec, fresh_folder(spark, "r"))
+    # a made-up file of a third office, for years that the first office already has
+    late = {"r/office_000_003_2021.csv": (T0 + datetime.timedelta(days=60), [(1, "S.No.,Road Category,2020,2021"), (2, "1,Others,7,8")])}
+    load_release_files(spark, spec, _lines(spark, FIRST), where)
+    report = load_release_files(spark, spec, _lines(spark, FIRST, late), where)
+    assert report.years == [2020, 2021]
+    table = Counter((r["year"], r["road_category"], r["persons_injured"]) for r in zones.read_table(spark, spec).collect())
+    assert table == Counter([(2020, "Others", 1), (2021, "Others", 2), (2020, "Ring Road", 0), (2021, "Ring Road", 5), (2020, "Others", 7), (2021, "Others", 8)])
+    assert zones.read_parquet_zone(spark, spec, where.parquet).count() == 6
+    assert load_release_files(spark, spec, _lines(spark, FIRST, late), where).years == []

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from yearloom.functions.headers import BARE_YEAR
@@ -47,31 +48,19 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that arrives in fewer splits than the session has cores.
-
-    A release is often one file of one row group, which Spark reads in a
-    single task; every per-row step after it (unpivot into one row per year,
-    parsing, the writes) would then run on one core. Such an input is dealt
-    round-robin over the session's cores, in at most as many parts as the
-    session's shuffle partitions (already sized for its workload). A large
-    input already has more splits than that and is left as it is, so this never
-    adds a shuffle at scale.
-    """
-    spark = df.sparkSession
-    target = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def wide(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    return spread(table(spark, root, f"{dataset}_wide"))
+    return table(spark, root, f"{dataset}_wide")
 
 
 def loaded(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """A loaded table; read as it is, since most work on it is map-side combined."""
-    return table(spark, root, f"{dataset}_loaded")
+    """A loaded table; before the first load there is none, which reads as no rows."""
+    try:
+        return table(spark, root, f"{dataset}_loaded")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        spec = {AREA.name: AREA, COLLISION.name: COLLISION}[dataset]
+        return spark.createDataFrame([], f"year int, {spec.key} string, {spec.measure} int")
 
 
 def registry(spark: SparkSession, root: str) -> dict[str, DatasetSpec]:

@@ -104,23 +104,14 @@ def year_over_year(base: DataFrame, key: str, measure: str) -> DataFrame:
     )
 
 
-# Largest number of year rows broadcast without asking the optimizer.
-BROADCAST_YEARS = 10_000
-
-
-def share_by_year(base: DataFrame, key: str, measure: str, years_bound: int | None = None) -> DataFrame:
+def share_by_year(base: DataFrame, key: str, measure: str) -> DataFrame:
     """(year, key, sum, share of the year's total); share null when the total is 0.
 
-    The year totals have one row per year. When the caller knows how many
-    years there can be (``years_bound``) and that is small, the totals are
-    broadcast, so the per-key sums are never shuffled by year; otherwise
-    adaptive execution measures the totals at run time and broadcasts or joins
-    as their size allows.
+    The year totals have one row per year; adaptive execution measures them at
+    run time and broadcasts them while they are small.
     """
     sums = key_year_sums(base, key, measure)
     totals = sums.groupBy("year").agg(F.sum(measure).alias("_total"))
-    if years_bound is not None and years_bound <= BROADCAST_YEARS:
-        totals = F.broadcast(totals)
     return sums.join(totals, "year").select(
         "year",
         key,

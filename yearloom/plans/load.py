@@ -174,14 +174,17 @@ def reload_year(spark: SparkSession, spec: DatasetSpec, raw_fields: DataFrame, y
     ``raw_fields`` are the raw zone's text fields (year, entity, measure,
     dir_year), as :func:`yearloom.sinks.zones.read_raw_zone` gives them. The
     year's curated folder is overwritten and its table partition replaced,
-    so running it twice leaves the same table.
+    so running it twice leaves the same table. A year that the raw zone doesn't
+    have raises before anything is written; one without a valid row is emptied.
     """
+    if raw_fields.where(F.col("dir_year") == F.lit(year)).isEmpty():
+        raise ValueError(f"the raw zone has no rows of {year}, so it can't be reloaded")
     rows = raw_rows_of_year(raw_fields, year).select(
         F.lit(year).cast("int").alias("year"),
         F.col("entity").alias(spec.key),
         M.raw_count(F.col("measure")).alias(spec.measure),
     )
-    zones.write_parquet(rows, spec, where.parquet)
+    zones.replace_parquet_year(rows, spec, where.parquet, year)
     zones.replace_table_year(spark, spec, zones.read_parquet_zone(spark, spec, where.parquet, [year]), year)
 
 

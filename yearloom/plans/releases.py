@@ -6,10 +6,11 @@ a year twice, has a year of other than four digits or no year at all is
 rejected whole and listed apart. The rows keep the file they came from, so the
 table can say which release a number was taken from.
 
-The first load creates the table with every year the current files hold;
-later monthly loads add only the years the table lacks (whole-year loading,
-like the wide releases), so a revision's new year is picked up and its revised
-values for years already loaded are not.
+The first load creates the table with every year the current files hold; later
+loads add the years that the table lacks *of an office*. So an office whose first
+file lands late is loaded whole, a revision's new year is picked up, and its revised
+values for years already loaded are not. Each run writes zone folders of its own,
+since a year's rows come from many runs.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.functions import measure as M
-from yearloom.operators import incremental
 from yearloom.plans.load import Zones
 from yearloom.sinks import zones
 from yearloom.sources import release_lines as R
@@ -38,6 +38,8 @@ def release_spec(spec: DatasetSpec) -> DatasetSpec:
 class ReleaseLoad:
     years: list[int] = field(default_factory=list)
     rejected_files: int = 0
+    #: Curated folder of the rows that this run added.
+    parquet: str | None = None
 
 
 def rejected_root(where: Zones) -> str:
@@ -55,8 +57,8 @@ def load_release_files(
 ) -> ReleaseLoad:
     """Load the current release files into the raw zone, curated zone and table.
 
-    With ``only_missing`` the years the table already has are skipped (an
-    absent table has none). Rejected files are appended to ``<prefix>/rejected``.
+    With ``only_missing`` the years that the table already has of a file's office
+    are skipped (an absent table has none). Rejected files are appended to ``<prefix>/rejected``.
     """
     spec = release_spec(spec)
     current_lines, accepted, rejected = R.current_release(lines)
@@ -64,27 +66,31 @@ def load_release_files(
     listed = rejected.withColumn("run_id", F.lit(run_id)).withColumn("listed_at", F.current_timestamp())
     listed.write.mode("append").parquet(rejected_root(where))
     rejected_count = spark.read.parquet(rejected_root(where)).where(F.col("run_id") == run_id).count()
-    # the years come from the accepted headers (one row per file), not from a pass over the data lines
-    header_years = accepted.select(F.explode("year_cols.year").alias("year")).distinct().collect()
-    present = sorted(int(r["year"]) for r in header_years if r["year"] is not None)
-    loaded = incremental.table_loaded_years(spark, spec.table) if only_missing else set()
-    years = [y for y in present if y not in loaded]
-    report = ReleaseLoad(years, rejected_count)
+
+    # from the accepted headers (one row per file), not from a pass over the data lines
+    wanted = accepted.select("file_name", F.explode("year_cols.year").alias("year")).where("year is not null")
+    if only_missing and spark.catalog.tableExists(spec.table):
+        held = spark.table(spec.table).select(R.office_of(F.col("file_name")).alias("office"), "year").distinct()
+        wanted = wanted.withColumn("office", R.office_of(F.col("file_name"))).join(held, ["office", "year"], "left_anti").drop("office")
+    by_year = wanted.groupBy("year").agg(F.sum(F.xxhash64("file_name", "year").cast("decimal(38,0)")).alias("files")).collect()
+    years = sorted(row.year for row in by_year)
     if not years:
-        return report
-    cells = _cells(current_lines, accepted, spec)
-    long = cells.where(F.col("year").isin(years)).select(
-        "year", spec.key, M.cell_number(F.col("_cell")).alias(spec.measure), "file_name"
-    )
+        return ReleaseLoad([], rejected_count)
+    # the same files and years give the same name, so a rerun writes over what a failed run left
+    run = f"run={sum(int(row.files) for row in by_year) % (1 << 64):016x}"
+    raw, parquet = f"{where.raw}/{run}", f"{where.parquet}/{run}"
+
+    cells = _cells(current_lines, accepted, spec).join(wanted, ["file_name", "year"], "left_semi")
+    long = cells.select("year", spec.key, M.cell_number(F.col("_cell")).alias(spec.measure), "file_name")
     long = zones.arrange_for_write(long, None).persist(StorageLevel.DISK_ONLY)
     try:
-        zones.write_raw(long, spec, where.raw, arranged=True)
+        zones.write_raw(long, spec, raw, arranged=True)
         cleaned = long.select("year", spec.key, M.fill_zero(M.truncate_to_int(F.col(spec.measure))).alias(spec.measure), "file_name")
-        zones.write_parquet(cleaned, spec, where.parquet, arranged=True)
+        zones.write_parquet(cleaned, spec, parquet, arranged=True)
     finally:
         long.unpersist()
-    zones.append_table(zones.read_parquet_zone(spark, spec, where.parquet, years), spec)
-    return report
+    zones.append_table(zones.read_parquet_zone(spark, spec, parquet, years), spec)
+    return ReleaseLoad(years, rejected_count, parquet)
 
 
 def release_rows(lines: DataFrame, spec: DatasetSpec) -> DataFrame:

@@ -16,15 +16,15 @@ from yearloom.spec import DatasetSpec
 
 
 def verify_zones(spark: SparkSession, spec: DatasetSpec, parquet_root: str) -> DataFrame:
-    """(year, parquet_rows, table_rows, differing_rows, matches) per year of the curated zone.
+    """(year, parquet_rows, table_rows, differing_rows, matches) per year.
 
-    Only years that have a curated folder are checked; ``differing_rows`` is
-    the size of the multiset difference in both directions.
+    Years of either side are checked, rows without a year included, so a year
+    that one side lacks is a mismatch; ``differing_rows`` is the size of the
+    multiset difference in both directions.
     """
     cols = ["year", *spec.data_columns]
     curated = zones.read_parquet_zone(spark, spec, parquet_root)
-    years = curated.select("year").distinct()
-    table = zones.read_table(spark, spec).join(years, "year", "left_semi")
+    table = zones.read_table(spark, spec)
     both = curated.select(*cols, F.lit(1).alias("_p"), F.lit(0).alias("_t")).unionByName(
         table.select(*cols, F.lit(0).alias("_p"), F.lit(1).alias("_t"))
     )

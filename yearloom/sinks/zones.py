@@ -18,8 +18,7 @@ appended to by column name, or has single years replaced with
 
 Keys go through the CSV files exactly as written: outer spaces, commas and
 quotes survive because the writer's white-space trimming is off and quotes are
-doubled. A CSV field cannot tell an empty key from a null one, so an empty key
-reads back as null.
+doubled. An empty key is quoted and a null one is not, so both read back as written.
 """
 
 from __future__ import annotations
@@ -40,7 +39,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 # Keys may hold line breaks; such a field is quoted, and reading must allow it.
-CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true"}
+# An empty key is written as "" and a null one as nothing; a null marker other than the
+# empty string keeps the two apart.
+CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "nullValue": "\0"}
 
 RAW_FIELDS = "year string, entity string, measure string"
 
@@ -141,6 +142,12 @@ def write_parquet(
     )
 
 
+def replace_parquet_year(rows: DataFrame, spec: DatasetSpec, parquet_root: str, year: int) -> None:
+    """Make cleaned ``rows`` the whole curated folder of one year, also when there are none."""
+    out = rows.select(F.col(spec.key), F.col(spec.measure).cast("int"), *spec.extra)
+    out.hint("rebalance").write.mode("overwrite").parquet(f"{parquet_root.rstrip('/')}/year={int(year)}")
+
+
 def curated_schema(spec: DatasetSpec) -> str:
     extra = "".join(f", `{c}` string" for c in spec.extra)
     return f"`{spec.key}` string, `{spec.measure}` int{extra}, year int"

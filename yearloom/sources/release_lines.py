@@ -37,7 +37,9 @@ NO_YEAR_COLUMNS = "no_year_columns"
 
 
 def office_of(file_name: Column) -> Column:
-    return F.regexp_extract(file_name, OFFICE_PATTERN, 0)
+    """The office a file name names; a file that names none stands for itself."""
+    office = F.regexp_extract(file_name, OFFICE_PATTERN, 0)
+    return F.when(office != F.lit(""), office).otherwise(file_name)
 
 
 def text_lines(lines: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def text_lines(lines: DataFrame) -> DataFrame:
 def _year_columns(header: Column) -> Column:
     """array<struct<position int, year int, digits string>> of the header's year fields."""
     idx = F.sequence(F.lit(1), F.greatest(F.size(header), F.lit(1)))
-    fields = F.transform(idx, lambda i: F.struct(i.alias("position"), F.element_at(header, i).alias("digits")))
+    fields = F.transform(idx, lambda i: F.struct(i.alias("position"), F.get(header, i - 1).alias("digits")))
     years = F.filter(fields, lambda s: F.coalesce(s["digits"].rlike(DIGITS), F.lit(False)))
     return F.transform(
         years,
@@ -72,7 +74,8 @@ def _first_of_each_year(year_cols: Column) -> Column:
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: file_name, header (array of fields), year_cols, status.
 
-    ``status`` is ``duplicate_year`` when a year field occurs twice, else
+    A file whose first line is empty or absent has no fields, and so no year
+    columns. ``status`` is ``duplicate_year`` when a year field occurs twice, else
     ``bad_year`` when a year field has other than four digits, else
     ``no_year_columns`` when there is none, else ``ok``.
     """
@@ -82,10 +85,13 @@ def file_headers(lines: DataFrame) -> DataFrame:
         .select("file_name", split_fields(F.col("text")).alias("header"))
         .dropDuplicates(["file_name"])
     )
+    head = lines.select("file_name").distinct().join(head, "file_name", "left")
+    head = head.withColumn("header", F.coalesce("header", F.array().cast("array<string>")))
     yc = _year_columns(F.col("header"))
-    years = F.transform(yc, lambda s: s["year"])
+    # compared as text, since a field too long for a number has no year
+    digits = F.transform(yc, lambda s: s["digits"])
     status = (
-        F.when(F.size(F.array_distinct(years)) < F.size(yc), F.lit(DUPLICATE_YEAR))
+        F.when(F.size(F.array_distinct(digits)) < F.size(yc), F.lit(DUPLICATE_YEAR))
         .when(F.exists(yc, lambda s: F.length(s["digits"]) != 4), F.lit(BAD_YEAR))
         .when(F.size(yc) == 0, F.lit(NO_YEAR_COLUMNS))
         .otherwise(F.lit(OK))
