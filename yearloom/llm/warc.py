@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from yearloom.workspace import fresh_folder
 
 #: Payload bytes in one archive file, roughly.
-ARCHIVE_BYTES = 64 << 20
+ARCHIVE_BYTES = 16 << 20
 #: Payloads under this size are always stored, as a revisit record would be no smaller.
 LEAST_REVISIT_BYTES = 100
 END_OF_RECORD = "\r\n\r\n"
