@@ -40,6 +40,9 @@ CASES = [
     (jobs.top_areas_by_year, S.TOP_AREAS_BY_YEAR),
     (jobs.area_year_over_year, S.AREA_YEAR_OVER_YEAR),
     (jobs.collision_type_share, S.COLLISION_TYPE_SHARE),
+    (jobs.killed_per_accident, S.KILLED_PER_ACCIDENT),
+    (jobs.area_trends, S.AREA_TRENDS),
+    (jobs.area_places, S.AREA_PLACES),
     (jobs.area_unloaded_entities, S.AREA_UNLOADED_ENTITIES),
     (jobs.area_source_table_diff, S.AREA_SOURCE_TABLE_DIFF),
     (jobs.year_sums_by_dataset, S.YEAR_SUMS_BY_DATASET),

@@ -279,3 +279,30 @@ LATEST_RELEASE_FILES = (
     "count(*) OVER (PARTITION BY office) AS versions FROM f) "
     "SELECT office, file_name, modified_at, CAST(versions AS INTEGER) AS versions, lines FROM r WHERE rn = 1"
 )
+
+# 64-bit counts per release row and year: null where a cell holds no number.
+_BIG = f"CASE WHEN {_is_num('v')} THEN CAST(trunc(CAST({_t('v')} AS DOUBLE)) AS BIGINT) END"
+
+KILLED_PER_ACCIDENT = (
+    f"WITH a AS (SELECT year, CAST(coalesce(sum({_BIG}), 0) AS BIGINT) AS accidents FROM {AREA_LONG} GROUP BY year), "
+    f"c AS (SELECT year, CAST(coalesce(sum({_BIG}), 0) AS BIGINT) AS people_killed FROM {COLLISION_LONG} GROUP BY year) "
+    "SELECT year, accidents, people_killed, 100.0 * people_killed / nullif(accidents, 0) AS killed_per_100 "
+    "FROM a FULL JOIN c USING (year)"
+)
+
+AREA_TRENDS = (
+    f"WITH f AS (SELECT k, year - 2025 AS x, sum({_BIG}) AS y FROM {AREA_LONG} WHERE k IS NOT NULL GROUP BY k, year), "
+    "n AS (SELECT k, count(y) AS n, regr_slope(y, x) AS slope, regr_intercept(y, x) AS expected FROM f WHERE y IS NOT NULL GROUP BY k) "
+    "SELECT k AS area, CAST(n AS INTEGER) AS years, CASE WHEN n > 1 THEN round(slope, 6) END AS slope, "
+    "CASE WHEN n > 1 THEN round(expected, 6) END AS expected FROM n"
+)
+
+AREA_PLACES = (
+    "WITH s AS (SELECT area_unit AS k, count(*) AS n, "
+    "lower(trim(regexp_replace(nfc_normalize(area_unit), '[\\s\\p{Z}\\x{85}]+', ' ', 'g'))) AS place "
+    "FROM area_wide WHERE area_unit IS NOT NULL GROUP BY area_unit), "
+    "p AS (SELECT k, first_value(k) OVER (PARTITION BY place ORDER BY n DESC, k) AS area, "
+    "count(*) OVER (PARTITION BY place) AS spellings FROM s) "
+    f"SELECT p.area, year, spellings, CAST(coalesce(sum({_BIG}), 0) AS BIGINT) AS accidents "
+    f"FROM {AREA_LONG} JOIN p USING (k) GROUP BY ALL"
+)

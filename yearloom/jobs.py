@@ -17,9 +17,9 @@ from yearloom import datasets as D
 from yearloom.datasets import AREA, COLLISION, SERIAL_HEADER
 from yearloom.functions import measure as M
 from yearloom.functions.headers import label_years, year_columns
-from yearloom.operators import feeds, incremental, profile, reconcile, reshape
+from yearloom.operators import feeds, incremental, injuries, profile, reconcile, reshape, trends
 from yearloom.plans import load
-from yearloom.plans.releases import load_release_files, release_rows, release_spec
+from yearloom.plans.releases import load_by_month, load_release_files, release_rows, release_spec
 from yearloom.sinks import zones
 from yearloom.sources import release_lines as R
 from yearloom.spec import DatasetSpec
@@ -127,8 +127,13 @@ def area_missing_cells(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_unreadable_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Area cells neither missing nor numbers, for review: (sl_no, area, year, cell)."""
-    return profile.unreadable_cells(_area(spark, root), SERIAL_HEADER, AREA.key_header, _area_years(spark, root), AREA.key)
+    """Load the area release into fresh zones and return the cells that it listed for review.
+
+    These are neither missing nor numbers: (sl_no, area, year, cell). The load counts them 0.
+    """
+    where = load.Zones(AREA, fresh_folder(spark, "review"))
+    load.write_year_zones(spark, AREA, _area(spark, root), _area_years(spark, root), where, serial_header=SERIAL_HEADER)
+    return zones.read_quarantine(spark, AREA, where.quarantine)
 
 
 # --- profiling ---------------------------------------------------------------
@@ -255,6 +260,23 @@ def collision_type_share(spark: SparkSession, root: str) -> DataFrame:
     return feeds.share_by_year(base, COLLISION.key, COLLISION.measure)
 
 
+def killed_per_accident(spark: SparkSession, root: str) -> DataFrame:
+    """People killed per 100 accidents in each year, from the two current releases."""
+    return trends.killed_per_accident(_area(spark, root), AREA.key_header, D.wide(spark, root, "collision"), COLLISION.key_header)
+
+
+def area_trends(spark: SparkSession, root: str) -> DataFrame:
+    """Each area's straight trend line over the years it reported, and the next year's expected value."""
+    return trends.trend_lines(_area(spark, root), AREA.key_header, AREA.key)
+
+
+def area_places(spark: SparkSession, root: str) -> DataFrame:
+    """One accident series per place, its spellings merged; the spelling table is written to a fresh folder."""
+    wide, names = _area(spark, root), f"{fresh_folder(spark, 'places')}/spellings"
+    trends.spellings(wide, AREA.key_header, AREA.key).write.parquet(names)
+    return trends.place_totals(wide, AREA.key_header, spark.read.parquet(names), AREA.key, AREA.measure)
+
+
 # --- reconciliation ----------------------------------------------------------
 
 
@@ -330,6 +352,16 @@ def release_revision_changes(spark: SparkSession, root: str) -> DataFrame:
     return R.revision_changes(_lines(spark, root))
 
 
+def national_injury_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Persons injured per road category and year over the current files of all offices."""
+    return injuries.national_totals(_lines(spark, root))
+
+
+def injury_figure_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every figure an office ever published, with the time for which it was valid."""
+    return injuries.figure_history(_lines(spark, root))
+
+
 def road_injury_rows(spark: SparkSession, root: str) -> DataFrame:
     """What a first load of the current release files holds, without writing."""
     spec = D.registry(spark, root)["road_injuries"]
@@ -403,3 +435,10 @@ def road_injuries_first_load(spark: SparkSession, root: str) -> DataFrame:
     if not spark.catalog.tableExists(spec.table):
         return release_rows(_lines(spark, root), spec).limit(0)
     return zones.read_table(spark, spec).select("file_name", "year", spec.key, spec.measure)
+
+
+def road_injuries_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Run the monthly road-injury load for every month with a landing, into a new table; what each run added."""
+    spec = D.registry(spark, root)["road_injuries"]
+    spec = spec.with_table(f"{fresh_database(spark, 'injuries')}.{spec.table}")
+    return load_by_month(spark, spec, _lines(spark, root), load.Zones(spec, fresh_folder(spark, "injuries")))

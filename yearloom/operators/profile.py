@@ -131,8 +131,8 @@ def preview_rows(table_rows: DataFrame, key: str, measure: str, n: int = 5) -> D
     )
 
 
-# Runs of white space, including no-break and other horizontal spaces.
-SPACE_RUNS = r"[\s\h]+"
+# Runs of white space, including no-break spaces and Unicode line ends.
+SPACE_RUNS = r"[\s\h\v]+"
 
 
 def key_variants(wide: DataFrame, key_header: str, key: str) -> DataFrame:

@@ -141,12 +141,6 @@ def backfill_raw(spec: DatasetSpec, wide: DataFrame, where: Zones) -> list[int]:
     return [y.year for y in years]
 
 
-def replace_years_from_curated(spark: SparkSession, spec: DatasetSpec, where: Zones, years: list[int]) -> None:
-    """Make each year of the table equal its curated folder, one partition at a time."""
-    for y in years:
-        zones.replace_table_year(spark, spec, zones.read_parquet_zone(spark, spec, where.parquet, [y]), y)
-
-
 def rebuild_from_source(spark: SparkSession, spec: DatasetSpec, wide: DataFrame, where: Zones) -> list[int]:
     """Replace every source year in the table with the current release.
 
@@ -156,8 +150,9 @@ def rebuild_from_source(spark: SparkSession, spec: DatasetSpec, wide: DataFrame,
     """
     years = year_columns(wide.columns, spec.year_pattern)
     write_year_zones(spark, spec, wide, years, where)
-    replace_years_from_curated(spark, spec, where, [y.year for y in years])
-    return [y.year for y in years]
+    replaced = [y.year for y in years]
+    zones.replace_table_years(spark, spec, zones.read_parquet_zone(spark, spec, where.parquet, replaced), replaced)
+    return replaced
 
 
 def raw_rows_of_year(raw_fields: DataFrame, year: int) -> DataFrame:

@@ -19,7 +19,7 @@ import uuid
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.functions import measure as M
@@ -98,3 +98,31 @@ def release_rows(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
     current_lines, accepted, _ = R.current_release(lines)
     cells = _cells(current_lines, accepted, spec)
     return cells.select("file_name", "year", spec.key, M.cell_count(F.col("_cell")).alias(spec.measure))
+
+
+def landing_month() -> Column:
+    """First day of the UTC month in which a line's file landed."""
+    return F.trunc(F.to_utc_timestamp("modified_at", F.current_timezone()), "month")
+
+
+def load_by_month(spark: SparkSession, spec: DatasetSpec, lines: DataFrame, where: Zones) -> DataFrame:
+    """Run the monthly load once per month with a landing, oldest first, on what had landed by its end.
+
+    Returns what each run added: (run_month, office, year, file_name, rows, measure sum).
+    Only the months reach the driver.
+    """
+    spec = release_spec(spec)
+    months = sorted(row.month for row in lines.select(landing_month().alias("month")).distinct().collect())
+    added = spark.createDataFrame(
+        [], f"run_month date, office string, year int, file_name string, rows bigint, `{spec.measure}` bigint"
+    )
+    for month in months:
+        run = load_release_files(spark, spec, lines.where(landing_month() <= F.lit(month)), where)
+        if run.parquet is None:
+            continue
+        rows = zones.read_parquet_zone(spark, spec, run.parquet, run.years)
+        sums = rows.groupBy("file_name", "year").agg(F.count(F.lit(1)).alias("rows"), F.sum(spec.measure).alias(spec.measure))
+        added = added.unionByName(
+            sums.select(F.lit(month).alias("run_month"), R.office_of(F.col("file_name")).alias("office"), "year", "file_name", "rows", spec.measure)
+        )
+    return added

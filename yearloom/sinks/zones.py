@@ -172,6 +172,12 @@ def write_quarantine(cells: DataFrame, quarantine_root: str) -> None:
     )
 
 
+def read_quarantine(spark: SparkSession, spec: DatasetSpec, quarantine_root: str, serial: str = "sl_no") -> DataFrame:
+    """The listed cells: (serial, key, year, cell)."""
+    schema = f"`{serial}` string, `{spec.key}` string, cell string, year int"
+    return spark.read.schema(schema).parquet(quarantine_root).select(serial, spec.key, "year", "cell")
+
+
 def append_table(rows: DataFrame, spec: DatasetSpec) -> None:
     """Append rows to the warehouse table by column name, partitioned by year.
 
@@ -199,6 +205,29 @@ def replace_table_year(spark: SparkSession, spec: DatasetSpec, rows: DataFrame,
         spark.catalog.dropTempView(view)
 
 
+def replace_table_years(spark: SparkSession, spec: DatasetSpec, rows: DataFrame, years: Iterable[int]) -> None:
+    """Make ``rows`` the whole content of ``years`` in the table, in one write; other years stay.
+
+    ``rows`` must hold only those years. A dynamic overwrite replaces just the years
+    that have rows, so the others of ``years`` are emptied one by one.
+    """
+    if not spark.catalog.tableExists(spec.table):
+        append_table(rows, spec)
+        return
+    held = {row.year for row in rows.select("year").distinct().collect()}
+    # without this property the statement would erase every other year
+    spark.sql(f"ALTER TABLE {spec.table} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
+    view = f"yearloom_replace_{uuid.uuid4().hex}"
+    columns = [c for c in spark.table(spec.table).columns if c != "year"]
+    arrange_for_write(rows.select(*columns, "year"), None).createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {spec.table} PARTITION (year) SELECT * FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+    for year in sorted(set(years) - held):
+        replace_table_year(spark, spec, rows.where(F.col("year") == year), year)
+
+
 def read_table(spark: SparkSession, spec: DatasetSpec) -> DataFrame:
     """The warehouse table in long layout order."""
     return spark.table(spec.table).select(F.col("year").cast("int").alias("year"), *spec.data_columns)

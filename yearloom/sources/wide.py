@@ -4,6 +4,10 @@ The header gives the column names: a serial, the key, one column per year and
 perhaps notes such as ``Total`` or ``2024 (P)``. Every cell is read as text and
 cleaned later, so a stray ``76.0`` or ``NA`` never changes a column's type.
 Empty lines (a blank last line, say) are not rows, and CRLF line ends are fine.
+A quoted empty field is empty text and an unquoted one null.
+
+Keys may hold line breaks, and a file that may have them is read by one task. A release
+known to have none can be read with ``line_breaks=False``, which splits large files.
 """
 
 from __future__ import annotations
@@ -21,11 +25,13 @@ def header_columns(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**WIDE_CSV_OPTIONS).csv(path).columns
 
 
-def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_wide_csv(spark: SparkSession, path: str, *, line_breaks: bool = True) -> DataFrame:
     """The wide file with every column as text, names from the header."""
     names = header_columns(spark, path)
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return spark.read.options(**WIDE_CSV_OPTIONS).schema(schema).csv(path)
+    # a null marker that no field has keeps empty text apart from null
+    reader = spark.read.options(**WIDE_CSV_OPTIONS).option("multiLine", line_breaks).option("nullValue", "\0")
+    return reader.schema(schema).csv(path)
 
 
 def read_wide_csv_typed(spark: SparkSession, path: str, year_pattern: str = BARE_YEAR) -> DataFrame:
