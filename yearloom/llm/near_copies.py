@@ -263,16 +263,8 @@ def _comparisons(members: DataFrame) -> DataFrame:
     return packed.unionByName(blocks.join(sides, ["candidates", "block"]).select("class", "unit"))
 
 
-def near_copy_groups(documents: DataFrame) -> DataFrame:
-    """The group of linked texts that each document belongs to.
-
-    Words are runs of anything but ASCII white space, with A-Z in lower case; a
-    text's set is its distinct runs of five words, or all its words if they are
-    fewer. Texts are linked from a Jaccard similarity of 0.75 on. Returns
-    ``doc_id, text_digest, n_shingles, component_id`` (the smallest ``doc_id``
-    reachable over links), one row for each input row. A null or empty text has no
-    shingles and is linked with nothing; nulls are no smallest id.
-    """
+def _placed(documents: DataFrame) -> DataFrame:
+    """``doc_id, text_digest, n, component`` of every document; ``component`` is the same for all linked texts, whatever their ids."""
     spark = documents.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = documents.select("doc_id", "text", F.unhex(F.md5(F.col("text").cast("binary"))).alias("text_digest"))
@@ -287,7 +279,20 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     trees = compared.join(sets.select("class", "shingles"), "class").groupBy("unit").applyInArrow(_linked_trees, "a binary, b binary")
     linked = connected_components(trees).select(F.col("node").alias("class"), "component")
 
-    placed = described.join(linked, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    return described.join(linked, "class", "left").select("doc_id", "text_digest", "n", F.coalesce("component", "class").alias("component"))
+
+
+def near_copy_groups(documents: DataFrame) -> DataFrame:
+    """The group of linked texts that each document belongs to.
+
+    Words are runs of anything but ASCII white space, with A-Z in lower case; a
+    text's set is its distinct runs of five words, or all its words if they are
+    fewer. Texts are linked from a Jaccard similarity of 0.75 on. Returns
+    ``doc_id, text_digest, n_shingles, component_id`` (the smallest ``doc_id``
+    reachable over links), one row for each input row. A null or empty text has no
+    shingles and is linked with nothing; nulls are no smallest id.
+    """
+    placed = _placed(documents)
     least = placed.where("n > 0").groupBy("component").agg(F.min("doc_id").alias("least_id"))
     placed = placed.join(least, "component", "left")
     return placed.select("doc_id", "text_digest", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least_id")).otherwise(F.col("doc_id")).alias("component_id"))
@@ -299,9 +304,14 @@ def corpus_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies, that with the smallest id; texts without words all stay."""
-    groups = near_copy_groups(documents).where("n_shingles > 0")
-    stays = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("stays_id")).agg(F.min("text_digest").alias("stays_digest"))
+    """One document of each group of near copies, that with the smallest id; texts without words all stay.
+
+    Groups are told apart by their texts, so ids may be missing or repeated; a
+    document without an id stays only if no other of its group has one.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_digest")).alias("first")
+    stays = _placed(documents).where("n > 0").groupBy("component").agg(first)
+    stays = stays.select(F.col("first.doc_id").alias("stays_id"), F.col("first.text_digest").alias("stays_digest"))
     digest = F.unhex(F.md5(F.col("text").cast("binary")))
     wordless = ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     spoken = documents.where(~wordless).withColumn("__digest", digest)
