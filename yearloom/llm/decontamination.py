@@ -5,8 +5,9 @@ weighted by their rarity in the whole corpus, and a randomised singular value
 decomposition of the passages' weighted counts gives a small latent space: a random
 projection of all passages, carried back to the words, is summed over all tasks
 and made orthogonal. Passages near a benchmark item there (by cosine) are
-candidates, reworded ones included. A candidate counts only if the longest common
-subsequence of words covers most of the item, or a good part of it and of its
+candidates, reworded ones included. A long item is looked up in pieces as long as a
+passage, since no passage is near all of it. A candidate counts only if the longest
+common subsequence of words covers most of the whole item, or a good part of it and of its
 last sentence, where the answer stands.
 """
 
@@ -27,13 +28,17 @@ STEP = 16
 DIMENSIONS = 64
 #: Share of all words from which on a word is too common to weigh anything.
 COMMON = 1e-4
-#: The rarest words of an item weigh something, however common they are.
+#: The rarest words of each piece of an item weigh something, however common they are.
 RAREST = 8
+#: Words from which on an item is looked up in pieces.
+LONG = 4 * STEP
 LEAST_COSINE = 0.5
-#: Least part of an item's latent weight that a candidate covers.
+#: Least part of a piece's latent weight that a candidate covers.
 LEAST_COVERED = 0.15
 #: Benchmark items that one search handles.
 ITEMS_AT_ONCE = 4096
+#: Pieces that are compared with the passages in one go.
+PIECES_AT_ONCE = 4096
 
 #: Words here are runs of ASCII letters and digits and of everything outside ASCII.
 GAP = np.ones(256, bool)
@@ -72,6 +77,13 @@ def _items(ids: list, texts: list[str]) -> Items:
     return Items(ids, vocabulary, [np.searchsorted(vocabulary, h) for h in hashes], answers)
 
 
+def pieces(item: np.ndarray) -> list[np.ndarray]:
+    """A long item in pieces of a passage's length, the last of which may overlap the one before; others whole."""
+    if len(item) <= LONG:
+        return [item]
+    return [item[min(i, len(item) - 2 * STEP) :][: 2 * STEP] for i in range(0, len(item), 2 * STEP)]
+
+
 def _blocks(words: Words, numbers: np.ndarray, table: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
     """Sums of ``table`` over each block of ``STEP`` words, with the text and the first word of each block."""
     counts = -(-np.diff(words.bounds) // STEP)
@@ -106,8 +118,8 @@ def _word_counts(documents: DataFrame, items: Items) -> tuple[np.ndarray, int]:
 def _weights(items: Items, counts: np.ndarray, total: int) -> np.ndarray:
     rarity = np.log((total + 1) / (counts + 1.0)) + 0.1
     weighty = counts <= max(COMMON * total, 50)
-    for words in items.words:
-        own = np.unique(words)
+    for piece in (piece for words in items.words for piece in pieces(words)):
+        own = np.unique(piece)
         weighty[own[np.argsort(counts[own], kind="stable")[:RAREST]]] = True
     return np.where(weighty, rarity / rarity.max(), 0).astype(np.float32)
 
@@ -196,13 +208,15 @@ def _search(texts: DataFrame, items: Items, schema: str) -> DataFrame:
     counts, total = _word_counts(texts, items)
     weights = _weights(items, counts, total)
     latent = _latent_words(texts, items, weights)
-    wanted = np.stack([latent[words].sum(0) for words in items.words])
+    cut = [pieces(words) for words in items.words]
+    item_of = np.repeat(np.arange(len(cut)), [len(own) for own in cut])
+    wanted = np.stack([latent[piece].sum(0) for own in cut for piece in own])
     size = np.maximum(np.linalg.norm(wanted, axis=1), 1e-9)
-    shared = texts.sparkSession.sparkContext.broadcast((items, weights, latent, (wanted / size[:, None]).T.copy(), size))
+    shared = texts.sparkSession.sparkContext.broadcast((items, weights, latent, (wanted / size[:, None]).T.copy(), size, item_of))
     item_kind = pa.int64() if "item_id bigint" in schema or "item_id long" in schema else None
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, weights, latent, directions, size = shared.value
+        items, weights, latent, directions, size, item_of = shared.value
         places = [word_places(words) for words in items.words]
         for batch in batches:
             rows, ids, common, answered = [], [], [], []
@@ -212,11 +226,14 @@ def _search(texts: DataFrame, items: Items, schema: str) -> DataFrame:
                 joined = np.flatnonzero(text[1:] == text[:-1])
                 passages = sums.copy()
                 passages[joined] += sums[joined + 1]
-                along = passages @ directions
                 length = np.linalg.norm(passages, axis=1)[:, None]
-                near = (along >= LEAST_COSINE * length) & (along >= LEAST_COVERED * size)
+                near = []
+                for i in range(0, len(size), PIECES_AT_ONCE):
+                    along = passages @ directions[:, i : i + PIECES_AT_ONCE]
+                    passage, piece = np.nonzero((along >= LEAST_COSINE * length) & (along >= LEAST_COVERED * size[i : i + PIECES_AT_ONCE]))
+                    near.append(passage * len(places) + item_of[piece + i])
                 best: dict[tuple[int, int], tuple[float, float]] = {}
-                for passage, item in np.argwhere(near):
+                for passage, item in zip(*np.divmod(np.unique(np.concatenate(near)), len(places)), strict=True):
                     pair, want = (int(text[passage]), int(item)), items.words[item]
                     if best.get(pair, (0, 0))[0] >= 0.95:
                         continue
