@@ -1,7 +1,7 @@
 """Quality rules: repetition counts and a trusted-against-raw likelihood ratio.
 
 Two multinomials over hashed byte n-grams are estimated: one from texts that
-people marked as good (a bounded sample), one from every document. A document's
+people marked as good, one from every document. A document's
 mean log-likelihood ratio per n-gram says whether it reads more like the trusted
 texts or more like the corpus at large; one fixed threshold decides for every
 document. Plain repetition rules reject a document before the ratio is asked.
@@ -16,13 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearloom.llm.sampling import sampled_ids
 from yearloom.llm.textscan import TextSlice, segment_sums, slices, span_hash, windows
 
 #: Hash buckets of the n-gram multinomials.
 BUCKETS = 1 << 16
-#: Most marked-good documents that estimate the trusted multinomial.
-TRUSTED_SAMPLE = 8000
 #: Least mean log-likelihood ratio per n-gram of a kept document.
 KEEP_FROM = -0.25
 
@@ -45,42 +42,33 @@ def _ngram_ids(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each task: its n-gram counts over all texts and over the trusted ones."""
-    raw, trusted = np.zeros(BUCKETS, np.int64), np.zeros(BUCKETS, np.int64)
+    """One row for each task and bucket: how many n-grams of its texts fall there."""
+    total = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        good = batch.column("trusted").to_numpy(zero_copy_only=False)
         for part in slices(batch.column("text")):
-            ids, bounds = _ngram_ids(part)
-            raw += np.bincount(ids, minlength=BUCKETS)
-            if good[part.first : part.last].any():
-                chosen = np.repeat(good[part.first : part.last], np.diff(bounds))
-                trusted += np.bincount(ids[chosen], minlength=BUCKETS)
-    at = np.flatnonzero(raw)
-    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(raw[at]), pa.array(trusted[at])], ["bucket", "raw", "trusted"])
+            total += np.bincount(_ngram_ids(part)[0], minlength=BUCKETS)
+    at = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["bucket", "n"])
+
+
+def _ngram_counts(documents: DataFrame) -> np.ndarray:
+    rows = documents.select("text").mapInArrow(_count_ngrams, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(BUCKETS)
+    counts[rows["bucket"]] = rows["n"]
+    return counts
 
 
 def likelihood_ratios(documents: DataFrame, marked_good: DataFrame) -> np.ndarray:
     """Log ratio of trusted to raw probability for each bucket.
 
-    ``marked_good`` holds ``doc_id`` of texts that people judged good; at most
-    ``TRUSTED_SAMPLE`` of them count. All documents count for the raw side.
-    Without any trusted text all ratios are 0.
+    ``marked_good`` holds ``doc_id`` of texts that people judged good, all of which
+    count for the trusted side. All documents count for the raw side. Without any
+    trusted text all ratios are 0.
     """
-    trusted = F.broadcast(sampled_ids(marked_good, TRUSTED_SAMPLE).withColumn("trusted", F.lit(True)))
-    rows = (
-        documents.select("doc_id", "text")
-        .join(trusted, "doc_id", "left")
-        .select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
-        .mapInArrow(_count_ngrams, "bucket long, raw long, trusted long")
-        .groupBy("bucket")
-        .agg(F.sum("raw").alias("raw"), F.sum("trusted").alias("trusted"))
-        .toPandas()
-    )
-    raw, good = np.ones(BUCKETS), np.ones(BUCKETS)
-    raw[rows["bucket"]] += rows["raw"]
-    good[rows["bucket"]] += rows["trusted"]
-    if not rows["trusted"].sum():
+    trusted = _ngram_counts(documents.select("doc_id", "text").join(marked_good.select("doc_id"), "doc_id", "left_semi"))
+    if not trusted.any():
         return np.zeros(BUCKETS, np.float32)
+    raw, good = _ngram_counts(documents) + 1, trusted + 1
     # the same prior on both sides, so that a bucket unseen among trusted texts is not a verdict by itself
     weight = good.sum() / raw.sum()
     return np.log((good + raw * weight * 0.1) / (good.sum() * 1.1) / (raw / raw.sum())).astype(np.float32)
