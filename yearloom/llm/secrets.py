@@ -5,7 +5,8 @@ hexadecimal strings. Beyond these, anything that looks like base64 or hexadecima
 data is decoded, and is reported only if what comes out is built like a secret:
 
 ``key``    nested ASN.1 elements whose lengths add up (private and public keys, in
-           PEM, bare base64 or hexadecimal), or length-prefixed SSH key fields
+           PEM, bare base64 or hexadecimal), or length-prefixed SSH key fields;
+           base64 may be cut into lines, whose ends may be written as ``\\n``
 ``signed`` a token of three parts whose header is a JSON object that names an
            algorithm
 """
@@ -30,22 +31,30 @@ ASSIGNMENT = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEXADECIMAL = re.compile(r"[0-9a-f]{16,}")
+ANY_HEXADECIMAL = re.compile(r"[0-9A-Fa-f]{16,}")
 KINDS = ("assign", "access", "hex", "key", "signed")
 
-PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\s]+)-----END \1-----")
+PEM = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----((?:[A-Za-z0-9+/=\s]++|\\+[nr])++)-----END \1-----")
 ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
+#: What an ASN.1 sequence or an SSH key begins with in base64, at the start of a line or after anything else.
+KEY_START = re.compile(
+    r"[AMb](?:(?<![A-Za-z0-9+/_-].)|(?<=\\[nr].))(?:(?<=M)[A-I]|(?<=A)AAA[B-Z]|(?<=b)3BlbnNzaC1r)[A-Za-z0-9+/_-]{28,}"
+)
+LINE_END = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
+LINES = re.compile(rf"[A-Za-z0-9+/_-]++(?:{LINE_END.pattern}[A-Za-z0-9+/_-]++)*+")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(e[wy][A-Za-z0-9_-]{6,})\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 SSH_KEY_TYPES = (b"ssh-", b"ecdsa-sha2-", b"sk-")
+OPENSSH = b"openssh-key-v1\x00"
 
 _HEX = np.zeros(256, bool)
-_HEX[list(b"0123456789abcdef")] = True
+_HEX[list(b"0123456789abcdefABCDEF")] = True
 _BASE64 = np.zeros(256, bool)
 _BASE64[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")] = True
 
 
 def _decoded(text: str) -> bytes:
-    """Bytes of standard or URL-safe base64, white space and padding aside; empty if it's neither."""
-    plain = re.sub(r"\s", "", text).rstrip("=").translate(str.maketrans("-_", "+/"))
+    """Bytes of standard or URL-safe base64, line ends, white space and padding aside; empty if it's neither."""
+    plain = re.sub(r"\s|\\+[nr]", "", text).rstrip("=").translate(str.maketrans("-_", "+/"))
     try:
         return base64.b64decode(plain + "=" * (-len(plain) % 4), validate=True)
     except (binascii.Error, ValueError):
@@ -84,7 +93,7 @@ def is_asn1_key(data: bytes) -> bool:
 
 def is_ssh_key(data: bytes) -> bool:
     """Length-prefixed fields that fill the data, the first of which names a key type."""
-    if data.startswith(b"openssh-key-v1\x00"):
+    if data.startswith(OPENSSH):
         return True
     at, fields = 0, []
     while at + 4 <= len(data):
@@ -94,6 +103,44 @@ def is_ssh_key(data: bytes) -> bool:
     return at == len(data) and len(fields) >= 2 and fields[0].startswith(SSH_KEY_TYPES)
 
 
+def _key_size(data: bytes) -> int:
+    """Bytes of the key that ``data`` begins with, by the lengths written in it."""
+    if data[:1] == b"\x30":
+        more = data[1] & 0x7F if data[1] >= 0x80 else 0
+        return 2 + more + (int.from_bytes(data[2 : 2 + more]) if more else data[1])
+    if data.startswith(OPENSSH):
+        at = len(OPENSSH)
+        for field in range(5):
+            # the number of keys, always one, stands after the third field
+            at += 4 * (field == 3)
+            at += 4 + int.from_bytes(data[at : at + 4])
+        return at
+    at = 0
+    while at + 4 <= len(data) and (after := at + 4 + int.from_bytes(data[at : at + 4])) <= len(data):
+        at = after
+    return at
+
+
+def _key_in_lines(text: str, start: int, head: str) -> int:
+    """Where the base64 key that begins at ``start`` ends, at the end of a line; 0 if there is none."""
+    first = _decoded(head[:28])
+    if first[:1] == b"\x30" and first[2 + (first[1] & 0x7F if first[1] >= 0x80 else 0) :][:1] not in (b"\x02", b"\x30"):
+        return 0
+    block = LINES.match(text, start)
+    plain = LINE_END.sub("", block[0])
+    data = _decoded(plain[: len(plain) - (len(plain) % 4 == 1)])
+    size = _key_size(data)
+    if size > len(data) or not (is_asn1_key(data[:size]) or is_ssh_key(data[:size])):
+        return 0
+    left, at = -(-size * 4 // 3), start
+    for end, after in [*(m.span() for m in LINE_END.finditer(text, start, block.end())), (block.end(), 0)]:
+        left -= end - at
+        if left <= 0:
+            break
+        at = after
+    return end + len(re.compile("={0,2}").match(text, end)[0]) if left == 0 else 0
+
+
 def is_signed_header(part: str) -> bool:
     """A JSON object that names its algorithm."""
     try:
@@ -111,10 +158,18 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         found.add((m.start(), 2, m.end()))
         if len(m[0]) % 2 == 0 and is_asn1_key(bytes.fromhex(m[0])):
             found.add((m.start(), 3, m.end()))
+    for m in ANY_HEXADECIMAL.finditer(text):
+        if len(m[0]) % 2 == 0 and is_asn1_key(bytes.fromhex(m[0])):
+            found.add((m.start(), 3, m.end()))
+    marked = []
     for m in PEM.finditer(text):
         data = _decoded(m[2])
         if is_asn1_key(data) or is_ssh_key(data):
             found.add((m.start(), 3, m.end()))
+            marked.append(m.span())
+    for m in KEY_START.finditer(text):
+        if not any(start < m.start() < end for start, end in marked) and (end := _key_in_lines(text, m.start(), m[0])):
+            found.add((m.start(), 3, end))
     for m in ENCODED.finditer(text):
         data = _decoded(m[0])
         if is_asn1_key(data) or is_ssh_key(data):
