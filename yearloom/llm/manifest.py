@@ -31,7 +31,7 @@ from yearloom.llm.staging import staged
 #: Levels of a block.
 LEVELS = 3
 
-_SIBLINGS = "array<struct<before: string, after: string>>"
+_SIBLINGS = "array<struct<before: binary, after: binary>>"
 
 
 def field_digest(*columns: Column | str) -> Column:
@@ -51,7 +51,7 @@ class OpenTree:
         self.width = width
         #: for each level, the nodes that still wait for siblings: digest, first leaf and end of leaves
         self.open: list[list[tuple[str, int, int]]] = [[]]
-        self.witnesses: list[list[tuple[str, str]]] = []
+        self.witnesses: list[list[tuple[bytes, bytes]]] = []
 
     def append(self, digest: str) -> None:
         at = len(self.witnesses)
@@ -70,7 +70,7 @@ class OpenTree:
         run, self.open[level] = self.open[level], []
         digests = [node[0] for node in run]
         for i, (_, first, end) in enumerate(run):
-            siblings = ("".join(digests[:i]), "".join(digests[i + 1 :]))
+            siblings = (bytes.fromhex("".join(digests[:i])), bytes.fromhex("".join(digests[i + 1 :])))
             for witness in self.witnesses[first:end]:
                 witness.append(siblings)
         self._add(level + 1, (_digest("".join(digests)), run[0][1], run[-1][2]))
@@ -123,7 +123,7 @@ def _handed_down(layers: list[DataFrame], above: DataFrame, width: int) -> DataF
             tree, _ = _appended(width, key[1].as_py(), own.column("digest").to_pylist())
             further = [(x["before"], x["after"]) for x in parent.column("witness")[0].as_py()]
             every = [siblings for witness in tree.witnesses for siblings in (*witness, *further)]
-            sides = [pa.array([x[i] for x in every], pa.string()) for i in (0, 1)]
+            sides = [pa.array([x[i] for x in every], pa.binary()) for i in (0, 1)]
             ends = np.cumsum([0, *(len(x) + len(further) for x in tree.witnesses)])
             witness = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(sides, ["before", "after"]))
             roots = [pa.array([parent.column(name)[0].as_py()] * own.num_rows, pa.string()) for name in ("subroot", "root")]
@@ -182,8 +182,8 @@ def merkle_manifest(leaves: DataFrame, width: int = 16) -> DataFrame:
 
     ``leaves`` has ``doc_id``, ``source`` and ``leaf`` (see :func:`field_digest`), and may have
     ``claimed``; other columns are ignored. Returns these with ``subroot`` (of the source),
-    ``root`` and ``witness``: for each level the digests of the siblings before and after, each
-    as one text. Within a source, leaves ascend by ``doc_id``, nulls first, then by digest, so
+    ``root`` and ``witness``: for each level the digests of the siblings before and after it,
+    as raw bytes. Within a source, leaves ascend by ``doc_id``, nulls first, then by digest, so
     repeated rows are leaves of their own. Sources ascend by their UTF-8 bytes, null first.
     """
     kept = [name for name in ("doc_id", "source", "leaf", "claimed") if name in leaves.columns]
@@ -208,11 +208,12 @@ def checked(manifest: DataFrame, leaf: str = "leaf") -> DataFrame:
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             witness = batch.column("witness")
-            before, after = (x.cast(pa.binary()).to_pylist() for x in witness.flatten().flatten())
+            before, after = (x.to_pylist() for x in witness.flatten().flatten())
             proofs, roots, at = [], [], 0
             for digest, levels in zip(batch.column(leaf).cast(pa.binary()).to_pylist(), witness.value_lengths().to_pylist(), strict=True):
                 proof = hashlib.sha256()
                 for left, right in zip(before[at : at + levels], after[at : at + levels], strict=True):
+                    left, right = left.hex().encode(), right.hex().encode()
                     proof.update(left + right)
                     digest = hashlib.sha256(left + digest + right).hexdigest().encode()
                 proofs.append(proof.hexdigest())
