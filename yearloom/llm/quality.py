@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearloom.llm.repeats import holds, member_filter
 from yearloom.llm.textscan import TextSlice, segment_sums, slices, span_hash, windows
 
 #: Hash buckets of the n-gram multinomials.
@@ -58,6 +59,19 @@ def _ngram_counts(documents: DataFrame) -> np.ndarray:
     return counts
 
 
+def _marked(documents: DataFrame, marked_good: DataFrame) -> DataFrame:
+    """Documents whose id was marked; a filter of fixed size keeps most other texts out of the join."""
+    key = F.xxhash64("doc_id").alias("key")
+    bits = documents.sparkSession.sparkContext.broadcast(member_filter(marked_good.select(key)))
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(holds(bits.value, batch.column("key").to_numpy().view(np.uint64)))).select(["doc_id", "text"])
+
+    texts = documents.select("doc_id", "text")
+    return texts.withColumn("key", key).mapInArrow(likely, texts.schema).join(marked_good.select("doc_id"), "doc_id", "left_semi")
+
+
 def likelihood_ratios(documents: DataFrame, marked_good: DataFrame) -> np.ndarray:
     """Log ratio of trusted to raw probability for each bucket.
 
@@ -65,7 +79,7 @@ def likelihood_ratios(documents: DataFrame, marked_good: DataFrame) -> np.ndarra
     count for the trusted side. All documents count for the raw side. Without any
     trusted text all ratios are 0.
     """
-    trusted = _ngram_counts(documents.select("doc_id", "text").join(marked_good.select("doc_id"), "doc_id", "left_semi"))
+    trusted = _ngram_counts(_marked(documents, marked_good))
     if not trusted.any():
         return np.zeros(BUCKETS, np.float32)
     raw, good = _ngram_counts(documents) + 1, trusted + 1

@@ -72,3 +72,29 @@ def seen_again_filter(texts: DataFrame, keys_of: Callable[[TextSlice], np.ndarra
         own = np.frombuffer(zlib.decompress(row.again), np.uint8)
         bits[row.segment * len(own) : (row.segment + 1) * len(own)] = own
     return bits
+
+
+def member_filter(keys: DataFrame) -> np.ndarray:
+    """Bits of all values of the one long column of ``keys``, for use with :func:`holds`."""
+    size = SEGMENT_BITS // 8
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(FILTER_BITS // 8, np.uint8)
+        for batch in batches:
+            _set(bits, batch.column(0).to_numpy().view(np.uint64))
+        filled = np.flatnonzero(bits.reshape(-1, size).any(1))
+        data = [zlib.compress(bits[i * size : (i + 1) * size].tobytes(), 1) for i in filled]
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(data, pa.binary())], ["segment", "bits"])
+
+    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(size, np.uint8)
+        for batch in batches:
+            for data in batch.column("bits"):
+                bits |= np.frombuffer(zlib.decompress(data.as_py()), np.uint8)
+        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([bits.tobytes()], pa.binary())], ["segment", "bits"])
+
+    schema = "segment long, bits binary"
+    every = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in keys.mapInArrow(fill, schema).groupBy("segment").applyInArrow(merge, schema).toLocalIterator():
+        every[row.segment * size : (row.segment + 1) * size] = np.frombuffer(row.bits, np.uint8)
+    return every
