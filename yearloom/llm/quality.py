@@ -69,7 +69,8 @@ def _marked(documents: DataFrame, marked_good: DataFrame) -> DataFrame:
             yield batch.filter(pa.array(holds(bits.value, batch.column("key").to_numpy().view(np.uint64)))).select(["doc_id", "text"])
 
     texts = documents.select("doc_id", "text")
-    return texts.withColumn("key", key).mapInArrow(likely, texts.schema).join(marked_good.select("doc_id"), "doc_id", "left_semi")
+    # marks grow with the corpus, so the join is planned for many of them at every size
+    return texts.withColumn("key", key).mapInArrow(likely, texts.schema).join(marked_good.select("doc_id").hint("merge"), "doc_id", "left_semi")
 
 
 def likelihood_ratios(documents: DataFrame, marked_good: DataFrame) -> np.ndarray:
