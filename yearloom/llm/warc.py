@@ -1,33 +1,40 @@
 """WARC archives of web pages in which repeated payloads are stored once.
 
-Only headers (page id, size and digest of the payload) are shuffled by digest to
-find repeats. The page with the smallest id keeps its payload as a ``response``
-record; the others become ``revisit`` records that refer to it. Archives are
-written by Spark's text writer, whose line separator is the blank lines that end
-a record, so a lost executor leaves no half-written archive behind.
+Only headers (page id, address, size and digest of the payload) are shuffled by digest to
+find repeats. The page with the smallest id keeps its payload as a ``response`` record; the
+others become ``revisit`` records, written from their headers alone, that refer to it. Payloads
+are written by the tasks that read them: a filter of fixed size tells which pages are
+revisits, and only the few pages that it takes for one by mistake are looked up exactly.
+
+Archives are written by Spark's text writer, whose line separator is the blank lines that
+end a record, so a lost executor leaves no half-written archive behind.
 """
 
 from __future__ import annotations
 
 import gzip
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yearloom.llm.repeats import holds, member_filter
+from yearloom.llm.staging import staged
 from yearloom.workspace import fresh_folder
 
 #: Payload bytes in one archive file, roughly.
-ARCHIVE_BYTES = 16 << 20
+ARCHIVE_BYTES = 64 << 20
 #: Payloads under this size are always stored, as a revisit record would be no smaller.
 LEAST_REVISIT_BYTES = 100
 END_OF_RECORD = "\r\n\r\n"
 
 
-def revisits(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``payload, payload_bytes, payload_digest`` and ``refers_to``.
+def page_headers(pages: DataFrame) -> DataFrame:
+    """``page_id, url, payload_bytes, payload_digest, refers_to`` and ``key`` of every page, without payloads.
 
     ``refers_to`` is the smallest ``page_id`` with the same payload, null on that
     page itself, on unrepeated payloads and on short ones. A null html is an empty
@@ -35,8 +42,8 @@ def revisits(pages: DataFrame) -> DataFrame:
     that page.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select("page_id", "url", payload.alias("payload"))
-    rows = rows.withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": F.sha2("payload", 256)})
+    sizes = [F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha2(payload, 256).alias("payload_digest")]
+    rows = pages.select("page_id", "url", *sizes, F.xxhash64("page_id", "html").alias("key"))
     long = rows.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES)
     repeated = long.groupBy("payload_digest").agg(F.min("page_id").alias("original"), F.count("*").alias("n")).where("n > 1")
     found = rows.join(repeated.drop("n"), "payload_digest", "left")
@@ -44,6 +51,31 @@ def revisits(pages: DataFrame) -> DataFrame:
     return found.withColumn("refers_to", refers_to).drop("original")
 
 
+def _member(keys: DataFrame) -> Callable[[Column], Column]:
+    """Whether a key is among ``keys``; a few others are taken for members too."""
+    bits = keys.sparkSession.sparkContext.broadcast(member_filter(keys))
+
+    @F.pandas_udf("boolean")
+    def held(key: pd.Series) -> pd.Series:
+        return pd.Series(holds(bits.value, key.to_numpy().view(np.uint64)))
+
+    return held
+
+
+def _records(pages: DataFrame, headers: DataFrame) -> DataFrame:
+    """Headers of every page, with ``payload`` where it has to be stored."""
+    revisits, responses = headers.where("refers_to is not null"), headers.where("refers_to is null")
+    revisit = _member(revisits.select("key"))
+    mistaken = responses.where(revisit("key")).select("key")
+    missed = _member(mistaken)
+    payload = F.coalesce("html", F.lit("")).cast("binary")
+    sizes = [F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha2(payload, 256).alias("payload_digest")]
+    stored = pages.select("page_id", "url", "html", F.xxhash64("page_id", "html").alias("key"))
+    stored = stored.where(~revisit("key")).unionByName(stored.where(revisit("key") & missed("key")).join(mistaken, "key", "left_semi"))
+    stored = stored.select("page_id", "url", *sizes, payload.alias("payload"))
+    return stored.unionByName(revisits.drop("key"), allowMissingColumns=True)
+
+
 def _record(written_at: str) -> Column:
     """The text of one record: its headers, a blank line, and its block."""
     address = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]+", "%20")
@@ -75,10 +107,11 @@ def _record(written_at: str) -> Column:
 
 def write_archives(pages: DataFrame, path: str, written_at: str = "2024-01-01T00:00:00Z") -> None:
     """Write every page as a record of gzip-compressed archives in the new folder ``path``."""
-    size = pages.agg(F.sum(F.octet_length("html").cast("long"))).first()[0] or 0
-    files = int(size // ARCHIVE_BYTES) + 1
-    records = revisits(pages).repartition(files, F.xxhash64("page_id", "url")).select(_record(written_at).alias("value"))
-    records.write.option("lineSep", END_OF_RECORD).option("compression", "gzip").text(path)
+    headers = staged(page_headers(pages), "headers")
+    size, rows = headers.agg(F.sum("payload_bytes"), F.count("*")).first()
+    most = ARCHIVE_BYTES * rows // max(size or 0, 1) + 1
+    records = _records(pages, headers).select(_record(written_at).alias("value"))
+    records.write.option("lineSep", END_OF_RECORD).option("compression", "gzip").option("maxRecordsPerFile", most).text(path)
 
 
 def _parse(archive: bytes) -> Iterator[tuple]:
