@@ -21,6 +21,8 @@ from yearloom.llm.textscan import TextSlice, segment_sums, slices, span_hash, wi
 
 #: Hash buckets of the n-gram multinomials.
 BUCKETS = 1 << 16
+#: Buckets whose counts travel together.
+SEGMENT = 1 << 12
 #: Least mean log-likelihood ratio per n-gram of a kept document.
 KEEP_FROM = -0.25
 
@@ -42,21 +44,36 @@ def _ngram_ids(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
     return ids[inside].astype(np.int64), np.concatenate([[0], np.cumsum(np.maximum(lengths - 3, 0))])
 
 
+def _packed(segments: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(segments), pa.array([x.tobytes() for x in counts], pa.binary())], ["segment", "counts"])
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each task and bucket: how many n-grams of its texts fall there."""
+    """One row for each task and run of buckets: how many n-grams of its texts fall there."""
     total = np.zeros(BUCKETS, np.int64)
     for batch in batches:
         for part in slices(batch.column("text")):
             total += np.bincount(_ngram_ids(part)[0], minlength=BUCKETS)
-    at = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["bucket", "n"])
+    rows = total.reshape(-1, SEGMENT)
+    filled = np.flatnonzero(rows.any(1))
+    yield _packed(filled, rows[filled])
+
+
+def _sum_counts(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(SEGMENT, np.int64)
+    for batch in batches:
+        for counts in batch.column("counts"):
+            total += np.frombuffer(counts.as_buffer(), np.int64)
+    yield _packed(np.array([key[0].as_py()]), total[None])
 
 
 def _ngram_counts(documents: DataFrame) -> np.ndarray:
-    rows = documents.select("text").mapInArrow(_count_ngrams, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(BUCKETS)
-    counts[rows["bucket"]] = rows["n"]
-    return counts
+    schema = "segment long, counts binary"
+    rows = documents.select("text").mapInArrow(_count_ngrams, schema).groupBy("segment").applyInArrow(_sum_counts, schema)
+    counts = np.zeros((BUCKETS // SEGMENT, SEGMENT))
+    for row in rows.collect():
+        counts[row.segment] = np.frombuffer(row.counts, np.int64)
+    return counts.ravel()
 
 
 def _marked(documents: DataFrame, marked_good: DataFrame) -> DataFrame:
