@@ -38,16 +38,8 @@ def status(header):
     return "ok"
 
 
-def year_positions(header, first_only=False):
-    seen, out = set(), []
-    for i, f in enumerate(header):
-        if re.fullmatch(r"[0-9]+", f):
-            y = int(f)
-            if first_only and y in seen:
-                continue
-            seen.add(y)
-            out.append((i, y))
-    return out
+def year_positions(header):
+    return [(i, int(f)) for i, f in enumerate(header) if re.fullmatch(r"[0-9]+", f)]
 
 
 def files_of(rows):

@@ -134,6 +134,7 @@ def test_duplicate_keys_and_profile(spark):
     assert prof["area_unit"] == (2, "string", 7) and prof["y2002"] == (4, "string", 8)
     approx = {r["column"]: r["approx_distinct"] for r in profile.approx_distinct_values(wide).collect()}
     assert approx["area_unit"] == 5 and approx["sl_no"] == 7
+    assert {tuple(r) for r in profile.approx_distinct_values(wide.limit(0)).collect()} == {(c, 0) for c in wide.columns}
 
 
 def test_missing_and_unreadable_cells(spark):

@@ -3,6 +3,7 @@
 import os
 import tempfile
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -339,3 +340,20 @@ def test_layout_without_adaptive_execution(spark, sparse):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "RoundRobinPartitioning" not in plan(arrange_for_write(long, None))
+
+
+def test_each_year_gets_its_own_number_of_files(spark, where):
+    spec = _spec(spark)
+    rows = [(year, f"k{i}", i) for year, size in ((2001, 1), (2002, 3), (2003, 5), (2004, 40)) for i in range(size)]
+    df = spark.createDataFrame(rows, "year int, zone string, incidents int").repartition(7)
+    zones.write_parquet(df, spec, where, files_per_year=4)
+    found = zones.files_per_year(spark, spec, where, range(2001, 2005)).collect()
+    assert sorted(map(tuple, found)) == [(2001, 1, 1), (2002, 3, 3), (2003, 5, 4), (2004, 40, 4)]
+
+
+def test_a_dataset_loaded_in_several_runs_is_not_reloaded(spark, where):
+    spec = replace(_spec(spark), many_runs=True)
+    fields = spark.createDataFrame([("2015", "Others", "1", 2015)], "year string, entity string, measure string, dir_year int")
+    with pytest.raises(ValueError, match="several runs"):
+        load.reload_year(spark, spec, fields, 2015, load.Zones(spec, where))
+    assert not spark.catalog.tableExists(spec.table)

@@ -97,3 +97,13 @@ def test_raw_fields(spark):
 def test_whole_number(spark):
     df = spark.createDataFrame([("76",), ("-3",), ("76.0",), (" 5",), ("",), (None,)], "c string")
     assert [r[0] for r in df.select(M.whole_number(F.col("c"))).collect()] == [76, -3, None, None, None, None]
+
+
+def test_a_final_line_end_is_no_part_of_a_number(spark):
+    ends = ["\u0085", "\u2028", "\u2029", "\n"]
+    df = spark.createDataFrame([(f"76{end}",) for end in ends], "cell string")
+    # a plain line feed is white space and trimmed; the others make the cell unreadable
+    assert [r[0] for r in df.select(M.cell_count("cell")).collect()] == [0, 0, 0, 76]
+    assert [r[0] for r in df.select(M.is_unreadable("cell")).collect()] == [True, True, True, False]
+    assert [r[0] for r in df.select(M.raw_year("cell")).collect()] == [None] * 4
+    assert [r[0] for r in df.select(M.whole_number("cell")).collect()] == [None] * 4

@@ -151,7 +151,7 @@ def test_table_typed_cells_match_python(spark, table_lines):
         header = parsed[0][1]
         for no, fields in parsed[1:]:
             key = fields[1] if len(fields) > 1 else None
-            for pos, year in brute.year_positions(header, first_only=True):
+            for pos, year in brute.year_positions(header):
                 cell = fields[pos] if pos < len(fields) else None
                 value = int(cell) if cell is not None and brute.re.fullmatch(r"-?[0-9]+", cell) else None
                 want[(name, no, year, key, value)] += 1

@@ -41,6 +41,7 @@ ROAD_INJURIES = DatasetSpec(
     "injuries_by_road_category",
     "double",
     year_pattern=BARE_YEAR,
+    many_runs=True,
 )
 
 SERIAL_HEADER = "sl_no"
@@ -95,5 +96,5 @@ def registry(spark: SparkSession, root: str) -> dict[str, DatasetSpec]:
     specs = specs_from_registry(table(spark, root, "dataset_specs"))
     if ROAD_INJURIES.name in specs:
         # release files print bare years in their headers
-        specs[ROAD_INJURIES.name] = replace(specs[ROAD_INJURIES.name], year_pattern=BARE_YEAR)
+        specs[ROAD_INJURIES.name] = replace(specs[ROAD_INJURIES.name], year_pattern=BARE_YEAR, many_runs=True)
     return specs

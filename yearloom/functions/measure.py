@@ -29,11 +29,12 @@ MISSING_MARKERS = ("NA", "N/A", "null")
 # A plain decimal number: optional sign, digits with optional fraction (or a
 # bare fraction), optional exponent. Java's parser also takes "1d", "0x1p3" or
 # "Infinity"; this pattern keeps those out.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# "$" would also match before a final line break of any kind, hence "\z".
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A year field of the raw zone and a typed whole number of a release file.
-DIGITS_PATTERN = r"^[0-9]+$"
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
+DIGITS_PATTERN = r"\A[0-9]+\z"
+WHOLE_NUMBER_PATTERN = r"\A-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

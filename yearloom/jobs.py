@@ -224,10 +224,9 @@ def area_batches_union(spark: SparkSession, root: str) -> DataFrame:
     todo = incremental.missing_year_columns(
         year_columns(wide.columns, AREA.year_pattern), incremental.loaded_year_set(table)
     )
-    batches = [table.select("year", AREA.key, AREA.measure)] + [
-        reshape.long_counts(wide, AREA.key_header, [y], AREA.key, AREA.measure) for y in todo
-    ]
-    return reshape.union_year_batches(batches)
+    # one scan of the release gives the batches of all missing years
+    missing = reshape.long_counts(wide, AREA.key_header, todo, AREA.key, AREA.measure)
+    return reshape.union_year_batches([table.select("year", AREA.key, AREA.measure), missing])
 
 
 # --- dashboard feeds ---------------------------------------------------------
@@ -414,7 +413,7 @@ def area_missing_years_to_parquet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_files_per_year(spark: SparkSession, root: str, files: int = 4) -> DataFrame:
-    """Write the missing area years over ``files`` round-robin partitions; rows and files per year."""
+    """Write the missing area years over ``files`` partitions, each year dealt in turn; rows and files per year."""
     wide, todo = _area_missing_columns(spark, root)
     where = load.Zones(AREA, fresh_folder(spark, "curated"))
     rows = reshape.long_counts(wide, AREA.key_header, todo, AREA.key, AREA.measure)

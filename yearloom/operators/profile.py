@@ -53,7 +53,9 @@ def approx_distinct_values(df: DataFrame, rsd: float = 0.01) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("column"), F.col(quoted(c)).cast("string").alias("v")) for c in df.columns])
         ).alias("p")
     ).select("p.column", "p.v")
-    return pairs.groupBy("column").agg(F.approx_count_distinct("v", rsd).cast("long").alias("approx_distinct"))
+    # a column without a value, as in an empty release, has a row too
+    names = df.sparkSession.createDataFrame([(c, None) for c in df.columns], "column string, v string")
+    return pairs.unionByName(names).groupBy("column").agg(F.approx_count_distinct("v", rsd).cast("long").alias("approx_distinct"))
 
 
 def missing_cell_counts(wide: DataFrame, years: Iterable[YearColumn]) -> DataFrame:

@@ -171,7 +171,11 @@ def reload_year(spark: SparkSession, spec: DatasetSpec, raw_fields: DataFrame, y
     year's curated folder is overwritten and its table partition replaced,
     so running it twice leaves the same table. A year that the raw zone doesn't
     have raises before anything is written; one without a valid row is emptied.
+    So does a dataset whose years are loaded in several runs, as the raw zone can't
+    say which of them to replace.
     """
+    if spec.many_runs:
+        raise ValueError(f"{spec.name} loads a year in several runs, so no year of it can be reloaded by itself")
     if raw_fields.where(F.col("dir_year") == F.lit(year)).isEmpty():
         raise ValueError(f"the raw zone has no rows of {year}, so it can't be reloaded")
     rows = raw_rows_of_year(raw_fields, year).select(

@@ -27,7 +27,7 @@ import re
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yearloom.spec import DatasetSpec
@@ -54,20 +54,34 @@ def raw_schema(extra: tuple[str, ...] = ()) -> str:
 def arrange_for_write(df: DataFrame, files_per_year: int | None, by: str = "year") -> DataFrame:
     """Decide how rows are spread over write tasks.
 
-    ``files_per_year`` asks for exactly that many round-robin partitions (so a
-    year gets at most that many files). Otherwise rows are rebalanced on the
+    ``files_per_year`` deals each year's rows in turn over that many partitions, so
+    that a year gets so many files, or one for each row if it has fewer. Otherwise rows are rebalanced on the
     year and adaptive execution sizes the tasks, splitting a big year over
     several files and packing small years together. Without adaptive execution
     a rebalance would put each year in one task, so rows are then dealt
     round-robin over the shuffle partitions instead (more files, no hot task).
     """
     if files_per_year:
-        return df.repartition(files_per_year)
+        return _dealt_in_turn(df, files_per_year, by)
     if df.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() != "true":
         return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return df.hint("rebalance", by)
 
 
+def _dealt_in_turn(df: DataFrame, files: int, by: str) -> DataFrame:
+    """Number each year's rows and deal them to partitions by that number.
+
+    Rows are numbered within the task that reads them, so no task sees a whole year. Only
+    what is left of each task after full rounds, fewer than ``files`` rows, is numbered together.
+    """
+    own = Window.partitionBy(by, "_task")
+    placed = df.withColumns({"_task": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
+    placed = placed.withColumns({"_rows": F.count("*").over(own), "_number": F.row_number().over(own.orderBy("_at"))})
+    placed = placed.withColumn("_round", F.when(F.col("_number") <= F.col("_rows") - F.col("_rows") % files, F.col("_task")).otherwise(-1))
+    turn = F.row_number().over(Window.partitionBy(by, "_round").orderBy("_at")) % files
+    return placed.withColumn("_turn", turn).repartitionById(files, "_turn").select(df.columns)
+
+
 def _layout(df: DataFrame, files_per_year: int | None, by: str, arranged: bool) -> DataFrame:
     return df if arranged else arrange_for_write(df, files_per_year, by)
 

@@ -27,7 +27,7 @@ from yearloom.functions.csvline import line_text, split_fields
 # The regional office a release file comes from, as named in its file name.
 OFFICE_PATTERN = r"office_[0-9]+_[0-9]+"
 # A header field that is a year column: ASCII digits only.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"\A[0-9]+\z"
 
 # Header statuses, in the order they are checked; only "ok" files are loaded.
 OK = "ok"
@@ -65,12 +65,6 @@ def _year_columns(header: Column) -> Column:
     )
 
 
-def _first_of_each_year(year_cols: Column) -> Column:
-    """Keep the first column of each year (a repeated year's later columns are dropped)."""
-    years = F.transform(year_cols, lambda s: s["year"])
-    return F.filter(year_cols, lambda s, i: F.array_position(years, s["year"]) == i + 1)
-
-
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: file_name, header (array of fields), year_cols, status.
 
@@ -175,9 +169,9 @@ def typed_cells(lines: DataFrame, key: str = "road_category") -> DataFrame:
 
     A schema is made from each header: the key is text and each year column a
     nullable whole number, so ``76.0``, ``NA`` and empty fields are null. A
-    year named twice keeps its first column.
+    year named twice gives a row for each of its columns.
     """
-    heads = file_headers(lines).select("file_name", _first_of_each_year(F.col("year_cols")).alias("year_cols"))
+    heads = file_headers(lines).select("file_name", "year_cols")
     cells = _year_cells(_data_with_headers(lines, heads), key)
     return cells.select("file_name", "line_no", "year", key, M.whole_number(F.col("cell")).alias("value"))
 

@@ -33,6 +33,7 @@ class DatasetSpec:
     raw_measure_type: str = "double"
     year_pattern: str = PREFIXED_YEAR  # how year columns are named in the release
     extra: tuple[str, ...] = ()  # columns carried through every zone after key and measure
+    many_runs: bool = False  # a year's rows come from several runs, each with zone folders of its own
 
     @property
     def data_columns(self) -> tuple[str, ...]:

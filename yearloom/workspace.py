@@ -2,29 +2,27 @@
 
 On a cluster ``spark.checkpoint.dir`` names a folder every executor can reach;
 jobs that need scratch space (lineage cuts, zone folders of a trial load) make
-a fresh sub-folder there for each run and never delete anything. Only when the
-session has no such folder (a local session, as in tests) is one made.
+a fresh sub-folder there for each run and never delete anything. A session
+without such a folder gets one in its warehouse, which all executors share too.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a new local one only when unset."""
+    """The session's checkpoint folder, set to one in the warehouse only when unset."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    local = tempfile.mkdtemp(prefix="run-")
-    spark.sparkContext.setCheckpointDir(local)
-    return spark.sparkContext.getCheckpointDir() or local
+    spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
