@@ -306,3 +306,28 @@ AREA_PLACES = (
     f"SELECT p.area, year, spellings, CAST(coalesce(sum({_BIG}), 0) AS BIGINT) AS accidents "
     f"FROM {AREA_LONG} JOIN p USING (k) GROUP BY ALL"
 )
+
+# Each release row's counts in year order, as one list of (year, count or null).
+_ROW_CELLS = (
+    f"SELECT r, year, k, {_BIG} AS n FROM (SELECT r, CAST(substr(col, 2) AS INTEGER) AS year, area_unit AS k, v FROM "
+    f"(SELECT row_number() OVER () AS r, area_unit, COLUMNS({_YEAR_COLS}) FROM area_wide) UNPIVOT INCLUDE NULLS (v FOR col IN (COLUMNS({_YEAR_COLS}))))"
+)
+
+AREA_FILLED_YEARS = (
+    f"WITH c AS ({_ROW_CELLS}), w AS (SELECT *, "
+    "last_value(CASE WHEN n IS NOT NULL THEN year END IGNORE NULLS) OVER before AS ya, last_value(n IGNORE NULLS) OVER before AS a, "
+    "first_value(CASE WHEN n IS NOT NULL THEN year END IGNORE NULLS) OVER after AS yb, first_value(n IGNORE NULLS) OVER after AS b FROM c "
+    "WINDOW before AS (PARTITION BY r ORDER BY year ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), "
+    "after AS (PARTITION BY r ORDER BY year ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)) "
+    "SELECT k AS area, year, round(sum(CASE WHEN n IS NOT NULL THEN n ELSE a + (b - a) * (year - ya) / (yb - ya) END), 6) AS accidents, "
+    "count(*) FILTER (n IS NULL) AS estimated FROM w WHERE k IS NOT NULL AND a IS NOT NULL AND b IS NOT NULL GROUP BY k, year"
+)
+
+AREA_UNUSUAL_COUNTS = (
+    f"WITH c AS ({_ROW_CELLS}), p AS (SELECT c.k, c.year, q.n AS previous, c.n AS accidents, ln(c.n / q.n) AS change "
+    "FROM c JOIN c AS q ON q.r = c.r AND q.year = c.year - 1 WHERE c.n > 0 AND q.n > 0), "
+    "m AS (SELECT year, median(change) AS usual FROM p GROUP BY year), "
+    "s AS (SELECT year, median(abs(change - usual)) AS spread FROM p JOIN m USING (year) GROUP BY year) "
+    "SELECT k AS area, year, previous, accidents, round((change - usual) / spread, 6) AS score "
+    "FROM p JOIN m USING (year) JOIN s USING (year) WHERE spread > 0 AND abs((change - usual) / spread) > 10"
+)

@@ -17,8 +17,8 @@ from yearloom import datasets as D
 from yearloom.datasets import AREA, COLLISION, SERIAL_HEADER
 from yearloom.functions import measure as M
 from yearloom.functions.headers import label_years, year_columns
-from yearloom.operators import feeds, incremental, injuries, profile, reconcile, reshape, trends
-from yearloom.plans import load
+from yearloom.operators import feeds, incremental, injuries, misspelt, profile, reconcile, reshape, series, spread, trends
+from yearloom.plans import injury_totals, load
 from yearloom.plans.releases import load_by_month, load_release_files, release_rows, release_spec
 from yearloom.sinks import zones
 from yearloom.sources import release_lines as R
@@ -276,6 +276,33 @@ def area_places(spark: SparkSession, root: str) -> DataFrame:
     return trends.place_totals(wide, AREA.key_header, spark.read.parquet(names), AREA.key, AREA.measure)
 
 
+def area_filled_years(spark: SparkSession, root: str) -> DataFrame:
+    """Each area's series for charts, with years left unreported between two reported ones estimated."""
+    return series.filled_years(_area(spark, root), AREA.key_header, AREA.key, AREA.measure)
+
+
+def area_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """Areas whose accidents jumped to a lasting new level, and when."""
+    return series.level_shifts(_area(spark, root), AREA.key_header, AREA.key)
+
+
+def area_unusual_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of the area release that jump or drop far more than is usual that year."""
+    return spread.unusual_counts(_area(spark, root), AREA.key_header, AREA.key, AREA.measure, f"{fresh_folder(spark, 'changes')}/by_year")
+
+
+def area_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """How counts are spread over areas in any span of years, from one stored sketch a year."""
+    wide, path = _area(spark, root), f"{fresh_folder(spark, 'sketches')}/by_year"
+    spread.yearly_sketches(wide, AREA.key_header).write.parquet(path)
+    return spread.span_quantiles(spark.read.parquet(path), [y.year for y in _area_years(spark, root)])
+
+
+def area_misspelt_names(spark: SparkSession, root: str) -> DataFrame:
+    """Area names that are one typing error apart, for a person to decide."""
+    return misspelt.misspelt_pairs(_area(spark, root), AREA.key_header)
+
+
 # --- reconciliation ----------------------------------------------------------
 
 
@@ -356,6 +383,22 @@ def national_injury_totals(spark: SparkSession, root: str) -> DataFrame:
     return injuries.national_totals(_lines(spark, root))
 
 
+def injury_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Persons injured by office, road category and year, with every subtotal."""
+    return injuries.subtotals(_lines(spark, root))
+
+
+def injury_files_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Which file stood behind each office's figures at the end of each month, and how old it was."""
+    return injuries.current_files_by_month(_lines(spark, root))
+
+
+def injury_totals_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """National injury totals after each month's run, brought up to date from new files alone."""
+    database = fresh_database(spark, "totals")
+    return injury_totals.run_all_months(spark, _lines(spark, root), f"{database}.file_sums", f"{database}.totals")
+
+
 def injury_figure_history(spark: SparkSession, root: str) -> DataFrame:
     """Every figure an office ever published, with the time for which it was valid."""
     return injuries.figure_history(_lines(spark, root))
