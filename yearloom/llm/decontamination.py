@@ -239,7 +239,9 @@ def _search(texts: DataFrame, items: Items, schema: str) -> DataFrame:
                         continue
                     a = max(start[passage] - len(want), words.bounds[pair[0]])
                     b = min(start[passage] + 2 * STEP + len(want), words.bounds[pair[0] + 1])
-                    best[pair] = max(best.get(pair, (0, 0)), common_words(places[item], len(want), items.answers[item], numbers[a:b].tolist()))
+                    found = common_words(places[item], len(want), items.answers[item], numbers[a:b].tolist())
+                    # one passage that counts as the item is enough, whatever the others share with it
+                    best[pair] = max(best.get(pair, (0, 0)), found, key=lambda shares: (is_contaminated(*shares), shares))
                 for (row, item), (share, answer) in best.items():
                     if is_contaminated(share, answer):
                         rows.append(part.first + row)

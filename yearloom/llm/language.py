@@ -19,16 +19,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yearloom.llm.sampling import held_back, sampled_ids
+from yearloom.llm.sampling import held_back, sampled_rows
 from yearloom.llm.textscan import SPACE, TextSlice, segment_sums, slices
 
 BUCKETS = 1 << 15
 DIMENSIONS = 12
 #: Most documents that the model is trained and calibrated on.
 TRAINING_SAMPLE = 3000
+#: Documents of each language that the sample takes first, so that rare languages are learned too.
+OF_EACH_LANGUAGE = 50
 #: Bytes of the passages into which training texts are cut, so that short texts are learned too.
 PASSAGE_BYTES = 300
 EPOCHS = 3
@@ -182,12 +184,23 @@ def predict_languages(documents: DataFrame, model: LanguageModel | None) -> Data
     return documents.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, accepted boolean")
 
 
+def language_sample(known: DataFrame, most: int = TRAINING_SAMPLE, of_each: int = OF_EACH_LANGUAGE) -> pd.DataFrame:
+    """``text`` and ``lang`` of at most ``most`` documents, the same ones in the same order on every run.
+
+    The first ``of_each`` documents of every language come before all others. ``known``
+    has no null ``lang``; see :func:`sampled_rows` for repeated ids and long texts.
+    """
+    ids = known.where("doc_id is not null and text is not null").groupBy("doc_id").agg(F.min("lang").alias("lang"))
+    by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
+    ranked = ids.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(*by_hash))).where(F.col("place") <= most)
+    chosen = ranked.orderBy(F.col("place") > of_each, *by_hash).limit(most).select("doc_id")
+    return sampled_rows(known, chosen).select("text", "lang").toPandas().sort_values(["text", "lang"], ignore_index=True).sample(frac=1, random_state=1)
+
+
 def corpus_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Language of every document, learned from three of four hash folds."""
     documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
     known = documents.where(~held_back(4, 2) & F.col("lang").isNotNull())
-    chosen = F.broadcast(sampled_ids(known, TRAINING_SAMPLE))
-    sample = known.join(chosen, "doc_id", "left_semi").where("text is not null").select("text", "lang").toPandas()
-    sample = sample.sort_values(["text", "lang"], ignore_index=True).sample(frac=1, random_state=1)
+    sample = language_sample(known)
     found = predict_languages(documents, None if sample.empty else train(sample))
     return found.select("doc_id", held_back(4, 2).alias("held_out"), "lang_pred", "score", "accepted")

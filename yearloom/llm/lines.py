@@ -48,16 +48,17 @@ def _keys_by_text(part: TextSlice) -> np.ndarray:
     return keys[_distinct_by_text(keys, line, bounds)]
 
 
-def drop_common_lines(documents: DataFrame, min_documents: int) -> DataFrame:
+def drop_common_lines(documents: DataFrame, min_documents: int, counts: tuple[str, str] = ("n_lines", "n_dropped")) -> DataFrame:
     """Remove every line whose key occurs in at least ``min_documents`` documents.
 
     A line's key is the line without white space at its ends, A-Z in lower case;
     empty keys stay. Returns the rows of ``documents`` with ``text`` cut down and
-    ``n_lines`` (before) and ``n_dropped`` (columns of these names are replaced).
+    ``n_lines`` (before) and ``n_dropped``; ``counts`` gives these columns other names, and
+    columns that have them already are replaced.
     A null or empty text has one empty line and stays as it is; repeated rows count
     as documents of their own.
     """
-    documents = documents.drop("n_lines", "n_dropped")
+    documents = documents.drop(*counts)
     bits = documents.sparkSession.sparkContext.broadcast(seen_again_filter(documents.select("text"), _keys_by_text))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +76,7 @@ def drop_common_lines(documents: DataFrame, min_documents: int) -> DataFrame:
     common = found.groupBy("line", "line_check").count().where(F.col("count") >= min_documents).drop("count")
     unwanted = found.join(common, ["line", "line_check"]).groupBy("text_digest").agg(F.collect_set("line").alias("__unwanted"))
     names = documents.columns
-    schema = documents.withColumns({"n_lines": F.lit(0).cast("long"), "n_dropped": F.lit(0).cast("long")}).schema
+    schema = documents.withColumns({name: F.lit(0).cast("long") for name in counts}).schema
     for field in schema:
         field.nullable = True
 
@@ -84,15 +85,15 @@ def drop_common_lines(documents: DataFrame, min_documents: int) -> DataFrame:
             n_lines, n_dropped, texts = [], [], []
             for part in slices(batch.column("text")):
                 unwanted = batch.column("__unwanted").slice(part.first, len(part))
-                kept, counts, dropped = _without(part, unwanted)
+                kept, before, dropped = _without(part, unwanted)
                 texts += kept
-                n_lines.append(counts)
+                n_lines.append(before)
                 n_dropped.append(dropped)
             changed = pa.array([x is not None for x in texts], pa.bool_())
             text = pa.compute.if_else(changed, pa.array(texts, pa.string()), batch.column("text").cast(pa.string()))
             columns = {name: batch.column(name) for name in names} | {"text": text}
-            counts = [pa.array(np.concatenate([np.zeros(0, np.int64), *x])) for x in (n_lines, n_dropped)]
-            yield pa.RecordBatch.from_arrays([*columns.values(), *counts], [*columns, "n_lines", "n_dropped"])
+            sizes = [pa.array(np.concatenate([np.zeros(0, np.int64), *x])) for x in (n_lines, n_dropped)]
+            yield pa.RecordBatch.from_arrays([*columns.values(), *sizes], [*columns, *counts])
 
     marked = documents.withColumn("__digest", digest).join(unwanted.withColumnRenamed("text_digest", "__digest"), "__digest", "left")
     return marked.drop("__digest").mapInArrow(cut, schema)
@@ -124,4 +125,4 @@ def corpus_common_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def without_common_lines(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """All documents without the lines that ten or more of them share."""
-    return drop_common_lines(documents, 10).select(documents.columns)
+    return drop_common_lines(documents, 10, ("__lines", "__dropped")).select(documents.columns)

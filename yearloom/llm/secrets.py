@@ -18,6 +18,7 @@ import binascii
 import hashlib
 import json
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +43,7 @@ KEY_START = re.compile(
 )
 LINE_END = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
 LINES = re.compile(rf"[A-Za-z0-9+/_-]++(?:{LINE_END.pattern}[A-Za-z0-9+/_-]++)*+")
+PADDING = re.compile("={0,2}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(e[wy][A-Za-z0-9_-]{6,})\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 SSH_KEY_TYPES = (b"ssh-", b"ecdsa-sha2-", b"sk-")
 OPENSSH = b"openssh-key-v1\x00"
@@ -80,9 +82,9 @@ def _elements(data: bytes, start: int, end: int) -> list[tuple[int, int, int]] |
     return found
 
 
-def is_asn1_key(data: bytes) -> bool:
-    """One sequence that fills the data, of at least two elements, a number or a sequence first."""
-    outer = _elements(data, 0, len(data)) if data[:1] == b"\x30" else None
+def is_asn1_key(data: bytes, start: int = 0, end: int | None = None) -> bool:
+    """One sequence that fills ``data[start:end]``, of at least two elements, a number or a sequence first."""
+    outer = _elements(data, start, len(data) if end is None else end) if data[start : start + 1] == b"\x30" else None
     if not outer or len(outer) != 1:
         return False
     inner = _elements(data, *outer[0][1:])
@@ -103,42 +105,56 @@ def is_ssh_key(data: bytes) -> bool:
     return at == len(data) and len(fields) >= 2 and fields[0].startswith(SSH_KEY_TYPES)
 
 
-def _key_size(data: bytes) -> int:
-    """Bytes of the key that ``data`` begins with, by the lengths written in it."""
-    if data[:1] == b"\x30":
-        more = data[1] & 0x7F if data[1] >= 0x80 else 0
-        return 2 + more + (int.from_bytes(data[2 : 2 + more]) if more else data[1])
-    if data.startswith(OPENSSH):
-        at = len(OPENSSH)
-        for field in range(5):
-            # the number of keys, always one, stands after the third field
-            at += 4 * (field == 3)
-            at += 4 + int.from_bytes(data[at : at + 4])
-        return at
-    at = 0
-    while at + 4 <= len(data) and (after := at + 4 + int.from_bytes(data[at : at + 4])) <= len(data):
-        at = after
-    return at
-
-
-def _key_in_lines(text: str, start: int, head: str) -> int:
-    """Where the base64 key that begins at ``start`` ends, at the end of a line; 0 if there is none."""
-    first = _decoded(head[:28])
-    if first[:1] == b"\x30" and first[2 + (first[1] & 0x7F if first[1] >= 0x80 else 0) :][:1] not in (b"\x02", b"\x30"):
-        return 0
-    block = LINES.match(text, start)
-    plain = LINE_END.sub("", block[0])
-    data = _decoded(plain[: len(plain) - (len(plain) % 4 == 1)])
-    size = _key_size(data)
-    if size > len(data) or not (is_asn1_key(data[:size]) or is_ssh_key(data[:size])):
+class _Lines:
+    """Base64 characters in consecutive lines, each decoded once however many keys may begin there."""
+
+    def __init__(self, text: str, start: int) -> None:
+        self.end = LINES.match(text, start).end()
+        breaks = [m.span() for m in LINE_END.finditer(text, start, self.end)]
+        self.starts = [start, *(after for _, after in breaks)]
+        self.ends = [*(before for before, _ in breaks), self.end]
+        self.plain = "".join(text[a:b] for a, b in zip(self.starts, self.ends, strict=True))
+        #: Characters up to the end of each line.
+        self.sizes = np.cumsum(np.subtract(self.ends, self.starts)).tolist()
+        self._bytes: dict[int, bytes] = {}
+
+    def key_end(self, start: int) -> int:
+        """Where the key that begins at ``start`` ends, at the end of a line; 0 if there is none."""
+        line = bisect_right(self.starts, start) - 1
+        first = self.sizes[line] - (self.ends[line] - start)
+        shift = first % 4
+        if shift not in self._bytes:
+            rest = len(self.plain) - shift
+            self._bytes[shift] = _decoded(self.plain[shift : shift + rest - (rest % 4 == 1)])
+        data, at = self._bytes[shift], first // 4 * 3
+        for end in _key_ends(data, at):
+            last = first - (at - end) * 4 // 3
+            line = bisect_left(self.sizes, last)
+            if self.sizes[line] == last:
+                return self.ends[line]
         return 0
-    left, at = -(-size * 4 // 3), start
-    for end, after in [*(m.span() for m in LINE_END.finditer(text, start, block.end())), (block.end(), 0)]:
-        left -= end - at
-        if left <= 0:
-            break
-        at = after
-    return end + len(re.compile("={0,2}").match(text, end)[0]) if left == 0 else 0
+
+
+def _key_ends(data: bytes, at: int) -> Iterator[int]:
+    """Where the key that begins at ``data[at]`` may end, by the lengths written in it."""
+    if data[at : at + 1] == b"\x30" and at + 6 <= len(data):
+        more = data[at + 1] & 0x7F if data[at + 1] >= 0x80 else 0
+        end = at + 2 + more + (int.from_bytes(data[at + 2 : at + 2 + more]) if more else data[at + 1])
+        if end <= len(data) and is_asn1_key(data, at, end):
+            yield end
+        return
+    bare = not data.startswith(OPENSSH, at)
+    if bare and not data.startswith(SSH_KEY_TYPES, at + 4):
+        return
+    at += 0 if bare else len(OPENSSH)
+    fields = 0
+    while at + 4 <= len(data) and (bare or fields < 5):
+        # in the longer form the number of keys, always one, stands after the third field
+        at += 4 * (not bare and fields == 3)
+        at += 4 + int.from_bytes(data[at : at + 4])
+        fields += 1
+        if at <= len(data) and (fields >= 2 if bare else fields == 5):
+            yield at
 
 
 def is_signed_header(part: str) -> bool:
@@ -167,9 +183,15 @@ def find_secrets(text: str) -> list[tuple[int, int, int]]:
         if is_asn1_key(data) or is_ssh_key(data):
             found.add((m.start(), 3, m.end()))
             marked.append(m.span())
+    lines, within = None, 0
     for m in KEY_START.finditer(text):
-        if not any(start < m.start() < end for start, end in marked) and (end := _key_in_lines(text, m.start(), m[0])):
-            found.add((m.start(), 3, end))
+        before = bisect_left(marked, m.span()) - 1
+        if m.start() < within or before >= 0 and m.start() < marked[before][1]:
+            continue
+        if lines is None or m.start() >= lines.end:
+            lines = _Lines(text, m.start())
+        if within := lines.key_end(m.start()):
+            found.add((m.start(), 3, PADDING.match(text, within).end()))
     for m in ENCODED.finditer(text):
         data = _decoded(m[0])
         if is_asn1_key(data) or is_ssh_key(data):

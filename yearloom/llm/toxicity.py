@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearloom.llm.sampling import held_back, sampled_ids
+from yearloom.llm.sampling import held_back, sampled_ids, sampled_rows
 from yearloom.llm.textscan import FOLDED_CODES, TextSlice, segment_sums, slices, span_hash
 
 BUCKETS = 1 << 15
@@ -204,28 +204,29 @@ def _calibrate(model: ToxicityModel, parts: list, labels: np.ndarray) -> None:
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> pd.DataFrame:
-    """Texts of at most ``per_label`` documents of either label, in a repeatable order."""
+    """Texts of at most ``per_label`` documents of either label, in a repeatable order (see :func:`sampled_rows`)."""
     known = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = None
     for value in (0, 1):
         ids = sampled_ids(known.where(F.col("toxic") == value), per_label).withColumn("toxic", F.lit(value))
         chosen = ids if chosen is None else chosen.unionByName(ids)
-    texts = documents.where("text is not null").select("doc_id", "text", "lang")
-    return texts.join(F.broadcast(chosen), "doc_id").select("text", "toxic", "lang").toPandas().sort_values(["text", "toxic"], ignore_index=True)
+    return sampled_rows(documents, chosen).select("text", "toxic", "lang").toPandas().sort_values(["text", "toxic"], ignore_index=True)
 
 
-def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFrame:
+def score_toxicity(documents: DataFrame, model: ToxicityModel | None, names: tuple[str, str] = ("score", "predicted")) -> DataFrame:
     """The rows of ``documents`` with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on).
 
-    Columns of these names are replaced; all others are kept. A null or empty
+    ``names`` gives these columns other names; columns that have them already are
+    replaced, and all others are kept. A null or empty
     text scores as a text without any toxic word. Without a model (no labelled
     rows to learn from) every score is 0.
     """
-    documents = documents.drop("score", "predicted")
+    documents = documents.drop(*names)
+    unscored = documents.withColumns({names[0]: F.lit(0.0), names[1]: F.lit(0)})
     if model is None:
-        return documents.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)})
+        return unscored
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    schema = documents.withColumns({"score": F.lit(0.0), "predicted": F.lit(0)}).schema
+    schema = unscored.schema
     for field in schema:
         field.nullable = True
 
@@ -236,7 +237,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None) -> DataFra
             parts = slices(batch.column("text"))
             score = np.concatenate([[], *(fitted.scores(*_word_ids(part), table) for part in parts)])
             columns = [*batch.columns, pa.array(score), pa.array((score >= 0.5).astype(np.int32))]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "score", "predicted"])
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *names])
 
     return documents.mapInArrow(judge, schema)
 
@@ -258,4 +259,5 @@ def corpus_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_civil(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that aren't judged toxic, with their columns as they came."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return score_toxicity(documents, fitted_model(documents, labels)).where("predicted = 0").select(documents.columns)
+    scored = score_toxicity(documents, fitted_model(documents, labels), ("__score", "__predicted"))
+    return scored.where("__predicted = 0").select(documents.columns)
