@@ -42,6 +42,8 @@ CASES = [
     (jobs.collision_type_share, S.COLLISION_TYPE_SHARE),
     (jobs.killed_per_accident, S.KILLED_PER_ACCIDENT),
     (jobs.area_trends, S.AREA_TRENDS),
+    (jobs.area_like_for_like, S.AREA_LIKE_FOR_LIKE),
+    (jobs.published_collisions, S.PUBLISHED_COLLISIONS),
     (jobs.area_places, S.AREA_PLACES),
     (jobs.area_unloaded_entities, S.AREA_UNLOADED_ENTITIES),
     (jobs.area_source_table_diff, S.AREA_SOURCE_TABLE_DIFF),

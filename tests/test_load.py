@@ -8,8 +8,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from tests.sqlcheck import counts, duck
 from yearloom import datasets
-from yearloom.functions.headers import BARE_YEAR, HeaderError
+from yearloom.expected_sql import AREA_SETTLED_YEARS
+from yearloom.functions.headers import BARE_YEAR, PREFIXED_YEAR, HeaderError
 from yearloom.plans import load
 from yearloom.sinks import zones
 from yearloom.sources.wide import read_wide_csv, read_wide_csv_typed
@@ -357,3 +359,32 @@ def test_a_dataset_loaded_in_several_runs_is_not_reloaded(spark, where):
     with pytest.raises(ValueError, match="several runs"):
         load.reload_year(spark, spec, fields, 2015, load.Zones(spec, where))
     assert not spark.catalog.tableExists(spec.table)
+
+
+def test_only_settled_years_are_loaded(spark, where):
+    # made-up counts: 50 areas, one of which stopped in 2001 and two more in 2002
+    cells = [("5", None, " "), ("5", "6", "NA"), ("5", "6", "n.a."), *[("NA", "7.9", "8")] * 46, (None, None, None)]
+    wide = spark.createDataFrame([(f"k{i}", *c) for i, c in enumerate(cells)], "`Zone/Area` string, `2001` string, `2002` string, `2003` string")
+    spec = _spec(spark)
+    zone = load.Zones(spec, where)
+    report = [tuple(r) for r in load.load_settled_years(spark, spec, wide, zone).collect()]
+    assert report == [(2001, 50, 0, True, 15), (2002, 50, 1, True, 12 + 46 * 7), (2003, 50, 3, False, None)]
+    assert {y: n for y, n in zones.read_table(spark, spec).groupBy("year").count().collect()} == {2001: 50, 2002: 50}
+    assert zones.raw_zone_years(spark, zone.raw) == [2001, 2002]
+    before = _table(spark, spec)
+    assert [tuple(r) for r in load.load_settled_years(spark, spec, wide, zone).collect()] == report[2:]
+    assert _table(spark, spec) == before
+    # once the late areas report, the year is loaded
+    late = wide.withColumn("2003", F.lit("1"))
+    assert [tuple(r) for r in load.load_settled_years(spark, spec, late, zone).collect()] == [(2003, 50, 0, True, 50)]
+
+
+def test_settled_years_match_sql(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    spec = _spec(spark, "area_unit", "area", "accidents")
+    spec = replace(spec, year_pattern=PREFIXED_YEAR)
+    zones.append_table(datasets.loaded(spark, root, "area"), spec)
+    found = load.load_settled_years(spark, spec, datasets.wide(spark, root, "area"), load.Zones(spec, fresh_folder(spark, "zones")))
+    columns, expected = duck(root, AREA_SETTLED_YEARS)
+    assert found.columns == columns and {r[3] for r in expected} == {True, False}
+    assert counts(tuple(r) for r in found.collect()) == counts(expected)

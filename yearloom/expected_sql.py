@@ -331,3 +331,23 @@ AREA_UNUSUAL_COUNTS = (
     "SELECT k AS area, year, previous, accidents, round((change - usual) / spread, 6) AS score "
     "FROM p JOIN m USING (year) JOIN s USING (year) WHERE spread > 0 AND abs((change - usual) / spread) > 10"
 )
+
+AREA_LIKE_FOR_LIKE = (
+    f"WITH c AS ({_ROW_CELLS}), p AS (SELECT c.year, c.n AS now, q.n AS before FROM c JOIN c AS q ON q.r = c.r AND q.year = c.year - 1), "
+    "s AS (SELECT year, count(*) FILTER (both_known) AS rows, CAST(coalesce(sum(now) FILTER (both_known), 0) AS BIGINT) AS accidents, "
+    "CAST(coalesce(sum(before) FILTER (both_known), 0) AS BIGINT) AS previous "
+    "FROM (SELECT *, now IS NOT NULL AND before IS NOT NULL AS both_known FROM p) GROUP BY year) "
+    "SELECT *, (accidents - previous) / nullif(previous, 0) AS pct FROM s"
+)
+
+# Each row's years after its last reported one are pending.
+AREA_SETTLED_YEARS = (
+    f"WITH c AS ({_ROW_CELLS}), l AS (SELECT r, max(year) FILTER (n IS NOT NULL) AS latest FROM c GROUP BY r), "
+    "s AS (SELECT year, count(*) AS rows, count(*) FILTER (latest < year) AS pending, CAST(coalesce(sum(n), 0) AS BIGINT) AS accidents "
+    f"FROM c JOIN l USING (r) WHERE year NOT IN {_loaded_years('area_loaded')} GROUP BY year) "
+    "SELECT year, rows, pending, 100 * pending <= 2 * rows AS loaded, CASE WHEN 100 * pending <= 2 * rows THEN accidents END AS accidents FROM s"
+)
+
+PUBLISHED_COLLISIONS = "SELECT type_of_collision, " + ", ".join(
+    f"CAST(sum(people_killed) FILTER (year = {year}) AS BIGINT) AS y{year}" for year in range(2006, 2025)
+) + f" FROM ({COLLISION_AFTER_NEXT_LOAD}) WHERE year IS NOT NULL GROUP BY type_of_collision"

@@ -20,8 +20,9 @@ from yearloom.functions.headers import label_years, year_columns
 from yearloom.operators import feeds, incremental, injuries, misspelt, profile, reconcile, reshape, series, spread, trends
 from yearloom.plans import injury_totals, load
 from yearloom.plans.releases import load_by_month, load_release_files, release_rows, release_spec
-from yearloom.sinks import zones
+from yearloom.sinks import publish, zones
 from yearloom.sources import release_lines as R
+from yearloom.sources.wide import read_wide_csv
 from yearloom.spec import DatasetSpec
 from yearloom.workspace import fresh_database, fresh_folder
 
@@ -259,6 +260,22 @@ def collision_type_share(spark: SparkSession, root: str) -> DataFrame:
     return feeds.share_by_year(base, COLLISION.key, COLLISION.measure)
 
 
+def published_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """The collision table after the next load, published as a wide CSV release and read back."""
+    base, years = feeds.table_and_years_after_next_load(
+        D.wide(spark, root, "collision"), D.loaded(spark, root, "collision"), COLLISION
+    )
+    path = f"{fresh_folder(spark, 'published')}/{COLLISION.name}.csv"
+    publish.write_wide_csv(reshape.widen_years(base, years, COLLISION.key, COLLISION.measure), path)
+    cells = (M.whole_number(F.col(str(y))).alias(f"y{y}") for y in sorted(years))
+    return read_wide_csv(spark, path).select(COLLISION.key, *cells)
+
+
+def area_like_for_like(spark: SparkSession, root: str) -> DataFrame:
+    """Change in accidents from one year to the next among the areas that reported both."""
+    return trends.like_for_like(_area(spark, root), AREA.measure)
+
+
 def killed_per_accident(spark: SparkSession, root: str) -> DataFrame:
     """People killed per 100 accidents in each year, from the two current releases."""
     return trends.killed_per_accident(_area(spark, root), AREA.key_header, D.wide(spark, root, "collision"), COLLISION.key_header)

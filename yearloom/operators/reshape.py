@@ -83,6 +83,15 @@ def unpivot_years(
     return long.select(F.col("year").cast("int").alias("year"), key, measure)
 
 
+def widen_years(long: DataFrame, years: Iterable[int], key: str, measure: str) -> DataFrame:
+    """Long to wide: one row per key, null being one, and a column per year headed by its digits.
+
+    A cell is the sum of the key's rows of that year, null without any. Rows of other years, or of none, are left out.
+    """
+    years = sorted(years)
+    return filter_years(long, years).groupBy(key).pivot("year", years).agg(F.sum(measure))
+
+
 def filter_years(long: DataFrame, years: Sequence[int]) -> DataFrame:
     """Long rows of the listed years only."""
     return long.where(F.col("year").isin(list(years)))

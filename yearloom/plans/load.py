@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearloom.functions import measure as M
-from yearloom.functions.headers import YearColumn, year_columns
+from yearloom.functions.headers import YearColumn, quoted, year_columns
 from yearloom.operators import incremental, reshape
 from yearloom.operators.profile import unreadable_cells
 from yearloom.sinks import zones
@@ -134,6 +134,42 @@ def load_year_by_year(spark: SparkSession, spec: DatasetSpec, wide: DataFrame, w
         steps.append((len(steps) + 1, first[0].year))
 
 
+def pending_rows(wide: DataFrame, years: list[YearColumn]) -> tuple[int, dict[int, int]]:
+    """The release's rows, and how many of them are pending for each of its ``years``.
+
+    A row is pending for a year if it reported an earlier one but neither that year nor a
+    later one, so entities created later aren't pending. One row for each year a series can end in reaches the driver.
+    """
+    latest_first = sorted(years, key=lambda y: -y.year)
+    last = F.coalesce(F.lit(None).cast("int"), *(F.when(M.is_decimal(F.col(quoted(y.header))), y.year) for y in latest_first))
+    ends = {r["_last"]: r["count"] for r in wide.groupBy(last.alias("_last")).count().collect()}
+    pending = {y.year: sum(n for end, n in ends.items() if end is not None and end < y.year) for y in years}
+    return sum(ends.values()), pending
+
+
+def load_settled_years(
+    spark: SparkSession, spec: DatasetSpec, wide: DataFrame, where: Zones, *, pending_percent: int = 2
+) -> DataFrame:
+    """Load the missing years that nearly all rows have reported, and hold the others for a later run.
+
+    A loaded year is never revisited, so what it lacks would stay 0 for good. A year is
+    held while more than ``pending_percent`` of all rows are pending for it, and leaves nothing
+    in the zones or the table. Returns (year, rows, pending, loaded, measure sum), one row
+    per missing year; the sum is null for a held one.
+    """
+    todo = missing_years(spark, spec, wide)
+    rows, pending = pending_rows(wide, year_columns(wide.columns, spec.year_pattern)) if todo else (0, {})
+    settled = [y for y in todo if 100 * pending[y.year] <= pending_percent * rows]
+    sums = dict.fromkeys((y.year for y in settled), 0)
+    if settled:
+        write_year_zones(spark, spec, wide, settled, where)
+        loaded = zones.read_parquet_zone(spark, spec, where.parquet, list(sums))
+        sums |= {r["year"]: r["sum"] for r in loaded.groupBy("year").agg(F.sum(spec.measure).alias("sum")).collect()}
+        zones.append_table(loaded, spec)
+    report = [(y.year, rows, pending[y.year], y.year in sums, sums.get(y.year)) for y in todo]
+    return spark.createDataFrame(report, f"year int, rows bigint, pending bigint, loaded boolean, {spec.measure} bigint")
+
+
 def backfill_raw(spec: DatasetSpec, wide: DataFrame, where: Zones) -> list[int]:
     """Write every source year to the raw zone, nulls kept; the table is not read."""
     years = year_columns(wide.columns, spec.year_pattern)
