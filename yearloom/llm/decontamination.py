@@ -35,6 +35,10 @@ LONG = 4 * STEP
 LEAST_COSINE = 0.5
 #: Least part of a piece's latent weight that a candidate covers.
 LEAST_COVERED = 0.15
+#: Least part of an item that a text has in common with it if it counts as holding the item.
+LEAST_COMMON = 0.65
+#: Marks by which texts are compared before word order is; each word has one.
+MARKS = 512
 #: Benchmark items that one search handles.
 ITEMS_AT_ONCE = 4096
 #: Pieces that are compared with the passages in one go.
@@ -97,6 +101,36 @@ def _blocks(words: Words, numbers: np.ndarray, table: np.ndarray, weights: np.nd
     return text, start, sums, numbers[used], block[used]
 
 
+def _marks(numbers: np.ndarray, of: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` groups of words, the marks of its words as bits; words outside the vocabulary have none."""
+    known = numbers >= 0
+    flags = np.zeros((size, MARKS), bool)
+    flags[of[known], numbers[known] % MARKS] = True
+    return np.packbits(flags, axis=1).view(np.uint64)
+
+
+def _may_hold(items: Items, item_marks: np.ndarray, words: Words, numbers: np.ndarray, text: np.ndarray, passage: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """Whether the text around each passage has enough of the item's words, in any order.
+
+    Each mark that the text lacks is at least one word of the item that it lacks, so no
+    passage that could count is turned away. ``text`` is the text of each block of ``STEP`` words.
+    """
+    if not len(passage):
+        return np.zeros(0, bool)
+    text_of = words.text_of()
+    first = np.searchsorted(text, np.arange(len(words.bounds)))
+    block = first[text_of] + (np.arange(len(text_of)) - words.bounds[text_of]) // STEP
+    # an empty block at the end, so that every range can end before another begins
+    marks = np.append(_marks(numbers, block, len(text)), np.zeros((1, MARKS // 64), np.uint64), axis=0)
+    size = np.array([len(x) for x in items.words])[item]
+    around = -(-size // STEP)
+    begin = np.maximum(passage - around, first[text[passage]])
+    end = np.minimum(passage + 2 + around, first[text[passage] + 1])
+    found = np.bitwise_or.reduceat(marks, np.stack([begin, end], axis=1).ravel(), axis=0)[::2]
+    lacking = np.bitwise_count(item_marks[item] & ~found).sum(axis=1, dtype=np.int64)
+    return lacking <= (1 - LEAST_COMMON) * size + 1e-9
+
+
 def _word_counts(documents: DataFrame, items: Items) -> tuple[np.ndarray, int]:
     """How often the corpus has each word of the vocabulary, and how many words it has."""
     shared = documents.sparkSession.sparkContext.broadcast(items)
@@ -218,6 +252,7 @@ def _search(texts: DataFrame, items: Items, schema: str) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, weights, latent, directions, size, item_of = shared.value
         places = [word_places(words) for words in items.words]
+        item_marks = _marks(np.concatenate(items.words), np.repeat(np.arange(len(places)), [len(x) for x in items.words]), len(places))
         for batch in batches:
             rows, ids, common, answered = [], [], [], []
             for part in slices(batch.column("text")):
@@ -232,8 +267,10 @@ def _search(texts: DataFrame, items: Items, schema: str) -> DataFrame:
                     along = passages @ directions[:, i : i + PIECES_AT_ONCE]
                     passage, piece = np.nonzero((along >= LEAST_COSINE * length) & (along >= LEAST_COVERED * size[i : i + PIECES_AT_ONCE]))
                     near.append(passage * len(places) + item_of[piece + i])
+                passages_near, items_near = np.divmod(np.unique(np.concatenate(near)), len(places))
+                likely = _may_hold(items, item_marks, words, numbers, text, passages_near, items_near)
                 best: dict[tuple[int, int], tuple[float, float]] = {}
-                for passage, item in zip(*np.divmod(np.unique(np.concatenate(near)), len(places)), strict=True):
+                for passage, item in zip(passages_near[likely], items_near[likely], strict=True):
                     pair, want = (int(text[passage]), int(item)), items.words[item]
                     if best.get(pair, (0, 0))[0] >= 0.95:
                         continue
@@ -257,7 +294,7 @@ def _search(texts: DataFrame, items: Items, schema: str) -> DataFrame:
 
 def is_contaminated(common_share: float, answer_share: float) -> bool:
     """Most of the item, or a good part of it together with its last sentence."""
-    return common_share >= 0.8 or (common_share >= 0.65 and answer_share >= 0.75)
+    return common_share >= 0.8 or (common_share >= LEAST_COMMON and answer_share >= 0.75)
 
 
 def corpus_benchmark_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
