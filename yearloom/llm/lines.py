@@ -3,8 +3,8 @@
 One scan fills two filters for each task: lines seen once and lines seen again.
 Merged over all tasks, the second holds every line that occurs in more than one
 document, and a few others. Only lines found in it are suspects; only their
-128-bit fingerprints are shuffled and counted exactly. The filters have a fixed
-size, whatever the corpus: with more lines than they have room for, more suspects
+128-bit fingerprints are shuffled and counted exactly. The filters grow with the
+corpus up to a fixed bound: with more lines than they have room for, more suspects
 are shuffled, and the result stays the same.
 """
 
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearloom.llm.repeats import holds, seen_again_filter
+from yearloom.llm.repeats import filter_bits, holds, seen_again_filter, text_bytes
 from yearloom.llm.textscan import FOLDED_CODES, SECOND_FOLDED_CODES, TextSlice, slices, span_hash
 
 def _line_keys(part: TextSlice, second: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -59,7 +59,8 @@ def drop_common_lines(documents: DataFrame, min_documents: int, counts: tuple[st
     as documents of their own.
     """
     documents = documents.drop(*counts)
-    bits = documents.sparkSession.sparkContext.broadcast(seen_again_filter(documents.select("text"), _keys_by_text))
+    every = documents.select("text")
+    bits = documents.sparkSession.sparkContext.broadcast(seen_again_filter(every, _keys_by_text, filter_bits(text_bytes(every))))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

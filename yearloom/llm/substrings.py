@@ -22,7 +22,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearloom.llm.repeats import holds, seen_again_filter
+from yearloom.llm.repeats import filter_bits, holds, seen_again_filter, text_bytes
 from yearloom.llm.textscan import TextSlice, mixed, slices, span_hash
 
 #: Bytes of a string that may not occur twice.
@@ -30,8 +30,9 @@ LENGTH = 200
 GRAM = 32
 #: Places for a gram inside a string of ``LENGTH`` bytes.
 PLACES = LENGTH - GRAM + 1
-#: Blocks for each shuffle partition.
+#: Least number of blocks for each shuffle partition, and most bytes of text for each block.
 BLOCKS_PER_PARTITION = 4
+BYTES_PER_BLOCK = 1 << 24
 
 
 def _covers(part: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -133,10 +134,11 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
     text is empty; repeated rows are copies of each other like any other.
     """
     spark = documents.sparkSession
-    blocks = int(spark.conf.get("spark.sql.shuffle.partitions")) * BLOCKS_PER_PARTITION
     text = F.coalesce("text", F.lit(""))
     texts = documents.select("doc_id", text.alias("text"), F.unhex(F.md5(text.cast("binary"))).alias("text_digest"))
-    bits = spark.sparkContext.broadcast(seen_again_filter(texts.select("text"), _cover_grams))
+    size = text_bytes(documents)
+    blocks = max(int(spark.conf.get("spark.sql.shuffle.partitions")) * BLOCKS_PER_PARTITION, size // BYTES_PER_BLOCK)
+    bits = spark.sparkContext.broadcast(seen_again_filter(texts.select("text"), _cover_grams, filter_bits(size)))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
