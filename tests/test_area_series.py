@@ -31,6 +31,27 @@ def _rows(spark, data_dir):
     return [r.asDict() for r in spark.read.parquet(f"{data_dir}/sf0.001/area_wide.parquet").collect()]
 
 
+def _plan(df):
+    return df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
+
+
+def test_unusual_counts_join_without_dealing_rows_by_year(spark, tmp_path):
+    rows = [(f"area {i}", str(100 + i), str(100 + i * (i % 3))) for i in range(1, 40)] + [("odd", "10", "100000")]
+    wide = spark.createDataFrame(rows, "area_unit string, y2001 string, y2002 string")
+    found = spread.unusual_counts(wide, "area_unit", "area", "accidents", str(tmp_path / "changes"), score=3)
+    assert "odd" in {r.area for r in found.collect()}
+    # a join by year would have a task for each year, which grows with the release
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joins = _plan(spread.unusual_counts(wide, "area_unit", "area", "accidents", str(tmp_path / "again")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in joins
+    top = joins.split("Exchange", 1)[0]
+    assert "SortMergeJoin" not in top
+
+
 def _deviations(xs):
     return sum((x - Fraction(sum(xs), len(xs))) ** 2 for x in xs)
 

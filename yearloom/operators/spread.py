@@ -36,10 +36,11 @@ def _medians(rows: DataFrame, value: str) -> DataFrame:
     """``year, median``: exact, although no task sees more than the middle of a year.
 
     Rough percentiles on both sides of the median bound it. What lies below is only counted,
-    and the median is picked by rank from the few values between them.
+    and the median is picked by rank from the few values between them. The bounds are one row
+    a year and go to the rows, as a join by year would put each year into one task.
     """
     bounds = rows.groupBy("year").agg(F.count("*").alias("_n"), F.percentile_approx(value, [0.49, 0.51], 2000).alias("_near"))
-    placed = rows.join(bounds, "year")
+    placed = rows.join(F.broadcast(bounds), "year")
     below = placed.groupBy("year").agg(F.count_if(F.col(value) < F.col("_near")[0]).alias("_below"))
     middle = placed.where(F.col(value).between(F.col("_near")[0], F.col("_near")[1]))
     # equal values are one entry, so a value on many rows takes no more room
@@ -74,7 +75,7 @@ def unusual_counts(wide: DataFrame, key_header: str, key: str, measure: str, scr
     changes = changes.where((F.col("previous") > 0) & (F.col(measure) > 0)).withColumn("_change", F.log(F.col(measure) / F.col("previous")))
     changes.write.parquet(scratch)
     changes = wide.sparkSession.read.schema(changes.schema).parquet(scratch)
-    changes = changes.join(_medians(changes.select("year", "_change"), "_change"), "year").withColumn("_off", F.abs(F.col("_change") - F.col("median")))
+    changes = changes.join(F.broadcast(_medians(changes.select("year", "_change"), "_change")), "year").withColumn("_off", F.abs(F.col("_change") - F.col("median")))
     spread = _medians(changes.select("year", "_off"), "_off").withColumnRenamed("median", "_spread")
-    scored = changes.join(spread.where("_spread > 0"), "year").withColumn("score", (F.col("_change") - F.col("median")) / F.col("_spread"))
+    scored = changes.join(F.broadcast(spread.where("_spread > 0")), "year").withColumn("score", (F.col("_change") - F.col("median")) / F.col("_spread"))
     return scored.where(F.abs("score") > score).select(key, "year", "previous", measure, "score")
