@@ -135,3 +135,16 @@ def test_misspelt_names(spark):
             if (-sizes[a], a) < (-sizes[b], b) and digits[0] == digits[1] and _one_error(a, b):
                 want.add((a, b, sizes[a], sizes[b], len(years[a] & years[b])))
     assert len(want) > 6 and {tuple(r) for r in found} == want and len(found) == len(want)
+
+
+def test_misspelt_names_are_made_once(spark, tmp_path):
+    # names made up for the test; swapped neighbours beside equal characters, and more years than a number has bits
+    names = ["aab", "aba", "baa", "1a", "a1", "abab", "baba", "aabb", "abbb", "12", "21", "oo", "o"]
+    columns = ", ".join(f"y{year} string" for year in range(1900, 1970))
+    wide = spark.createDataFrame([(name, *["7"] * 70) for name in names], f"area string, {columns}")
+    found = misspelt.misspelt_pairs(wide, "area", scratch=str(tmp_path / "names"))
+    digits = {name: [c for c in name if c.isdigit()] for name in names}
+    want = {(a, b, 1, 1, 70) for a in names for b in names if a < b and digits[a] == digits[b] and _one_error(a, b)}
+    assert counts(tuple(r) for r in found.collect()) == counts(want)
+    # the release is read while the names are made, not again for the pairs
+    assert all("/names/" in file for file in found.inputFiles())
