@@ -353,6 +353,13 @@ def test_each_year_gets_its_own_number_of_files(spark, where):
     assert sorted(map(tuple, found)) == [(2001, 1, 1), (2002, 3, 3), (2003, 5, 4), (2004, 40, 4)]
 
 
+def test_a_write_task_holds_one_file_of_one_year(spark):
+    rows = [(year, f"k{i}", i) for year in (2001, 2002, None) for i in range(40)]
+    df = spark.createDataFrame(rows, "year int, zone string, incidents int").repartition(7)
+    dealt = zones.arrange_for_write(df, 4).groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.size(F.collect_set(F.coalesce("year", F.lit(0)))).alias("years"))
+    assert [(r.n, r.years) for r in dealt.collect()] == [(10, 1)] * 12
+
+
 def test_a_dataset_loaded_in_several_runs_is_not_reloaded(spark, where):
     spec = replace(_spec(spark), many_runs=True)
     fields = spark.createDataFrame([("2015", "Others", "1", 2015)], "year string, entity string, measure string, dir_year int")

@@ -73,13 +73,16 @@ def _dealt_in_turn(df: DataFrame, files: int, by: str) -> DataFrame:
 
     Rows are numbered within the task that reads them, so no task sees a whole year. Only
     what is left of each task after full rounds, fewer than ``files`` rows, is numbered together.
+    Each year has partitions of its own, so a write task holds one file's rows. Only the years reach the driver.
     """
+    years = [row[0] for row in df.select(by).distinct().collect()]
     own = Window.partitionBy(by, "_task")
     placed = df.withColumns({"_task": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
     placed = placed.withColumns({"_rows": F.count("*").over(own), "_number": F.row_number().over(own.orderBy("_at"))})
     placed = placed.withColumn("_round", F.when(F.col("_number") <= F.col("_rows") - F.col("_rows") % files, F.col("_task")).otherwise(-1))
     turn = F.row_number().over(Window.partitionBy(by, "_round").orderBy("_at")) % files
-    return placed.withColumn("_turn", turn).repartitionById(files, "_turn").select(df.columns)
+    first = F.coalesce(*(F.when(F.col(by).eqNullSafe(F.lit(year)), i * files) for i, year in enumerate(years)), F.lit(0))
+    return placed.withColumn("_turn", (first + turn).cast("int")).repartitionById(files * max(len(years), 1), "_turn").select(df.columns)
 
 
 def _layout(df: DataFrame, files_per_year: int | None, by: str, arranged: bool) -> DataFrame:
