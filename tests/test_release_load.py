@@ -9,6 +9,7 @@ from yearloom.functions.headers import BARE_YEAR
 from yearloom.plans.load import Zones
 from yearloom.plans.releases import load_release_files, rejected_root, release_spec
 from yearloom.sinks import zones
+from yearloom.sources import release_lines
 from yearloom.spec import DatasetSpec
 from yearloom.workspace import fresh_database, fresh_folder
 
@@ -80,3 +81,15 @@ def test_an_office_that_lands_later_is_loaded_whole(spark):
     assert table == Counter([(2020, "Others", 1), (2021, "Others", 2), (2020, "Ring Road", 0), (2021, "Ring Road", 5), (2020, "Others", 7), (2021, "Others", 8)])
     assert zones.read_parquet_zone(spark, spec, where.parquet).count() == 6
     assert load_release_files(spark, spec, _lines(spark, FIRST, late), where).years == []
+
+
+def test_lines_are_not_dealt_by_file(spark):
+    # a later run needs few of the lines, so they are chosen where they are read
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        current, _, _ = release_lines.current_release(_lines(spark, FIRST, REVISION))
+        explained = current._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in explained and "SortMergeJoin" not in explained

@@ -61,18 +61,28 @@ def load_release_files(
     are skipped (an absent table has none). Rejected files are appended to ``<prefix>/rejected``.
     """
     spec = release_spec(spec)
-    current_lines, accepted, rejected = R.current_release(lines)
     run_id = uuid.uuid4().hex
+    # one row per file, written so that the lines aren't read again for each use
+    lists = f"{where.root.rstrip('/')}/{spec.prefix}/lists/{run_id}"
+    heads = R.current_heads(lines)
+    heads.write.parquet(f"{lists}/headers")
+    heads = spark.read.schema(heads.schema).parquet(f"{lists}/headers")
+    rejected = heads.where(F.col("status") != F.lit(R.OK)).select("file_name", "status")
     listed = rejected.withColumn("run_id", F.lit(run_id)).withColumn("listed_at", F.current_timestamp())
     listed.write.mode("append").parquet(rejected_root(where))
-    rejected_count = spark.read.parquet(rejected_root(where)).where(F.col("run_id") == run_id).count()
+    rejected_count = rejected.count()
 
-    # from the accepted headers (one row per file), not from a pass over the data lines
-    wanted = accepted.select("file_name", F.explode("year_cols.year").alias("year")).where("year is not null")
+    wanted = heads.where(F.col("status") == F.lit(R.OK)).select("file_name", F.explode("year_cols").alias("column")).where("column.year is not null")
     if only_missing and spark.catalog.tableExists(spec.table):
-        held = spark.table(spec.table).select(R.office_of(F.col("file_name")).alias("office"), "year").distinct()
-        wanted = wanted.withColumn("office", R.office_of(F.col("file_name"))).join(held, ["office", "year"], "left_anti").drop("office")
-    by_year = wanted.groupBy("year").agg(F.sum(F.xxhash64("file_name", "year").cast("decimal(38,0)")).alias("files")).collect()
+        held = spark.table(spec.table).select("file_name", "year").distinct()
+        held = held.select(R.office_of(F.col("file_name")).alias("_office"), F.col("year").alias("_year")).distinct()
+        new = (R.office_of(F.col("file_name")) == F.col("_office")) & (F.col("column.year") == F.col("_year"))
+        wanted = wanted.join(held, new, "left_anti")
+    wanted = wanted.groupBy("file_name").agg(F.collect_list("column").alias("year_cols"))
+    wanted.write.parquet(f"{lists}/wanted")
+    wanted = spark.read.schema(wanted.schema).parquet(f"{lists}/wanted")
+    by_year = wanted.select("file_name", F.explode("year_cols.year").alias("year"))
+    by_year = by_year.groupBy("year").agg(F.sum(F.xxhash64("file_name", "year").cast("decimal(38,0)")).alias("files")).collect()
     years = sorted(row.year for row in by_year)
     if not years:
         return ReleaseLoad([], rejected_count)
@@ -80,7 +90,8 @@ def load_release_files(
     run = f"run={sum(int(row.files) for row in by_year) % (1 << 64):016x}"
     raw, parquet = f"{where.raw}/{run}", f"{where.parquet}/{run}"
 
-    cells = _cells(current_lines, accepted, spec).join(wanted, ["file_name", "year"], "left_semi")
+    # the lines of other files are dropped where they are read, and no line is shuffled
+    cells = _cells(lines, F.broadcast(wanted), spec)
     long = cells.select("year", spec.key, M.cell_number(F.col("_cell")).alias(spec.measure), "file_name")
     long = zones.arrange_for_write(long, None).persist(StorageLevel.DISK_ONLY)
     try:
