@@ -360,6 +360,16 @@ def test_a_write_task_holds_one_file_of_one_year(spark):
     assert [(r.n, r.years) for r in dealt.collect()] == [(10, 1)] * 12
 
 
+def test_a_kept_year_is_spread_over_tasks(spark):
+    df = spark.range(0, 8000, 1, 8).select(F.lit(2001).alias("year"), F.col("id").cast("string").alias("zone"))
+    kept = zones.arrange_to_keep(df, None).persist()
+    try:
+        tasks = kept.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        kept.unpersist()
+    assert sum(r["count"] for r in tasks) == 8000 and max(r["count"] for r in tasks) < 8000
+
+
 def test_a_dataset_loaded_in_several_runs_is_not_reloaded(spark, where):
     spec = replace(_spec(spark), many_runs=True)
     fields = spark.createDataFrame([("2015", "Others", "1", 2015)], "year string, entity string, measure string, dir_year int")

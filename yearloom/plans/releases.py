@@ -93,7 +93,7 @@ def load_release_files(
     # the lines of other files are dropped where they are read, and no line is shuffled
     cells = _cells(lines, F.broadcast(wanted), spec)
     long = cells.select("year", spec.key, M.cell_number(F.col("_cell")).alias(spec.measure), "file_name")
-    long = zones.arrange_for_write(long, None).persist(StorageLevel.DISK_ONLY)
+    long = zones.arrange_to_keep(long, None).persist(StorageLevel.DISK_ONLY)
     try:
         zones.write_raw(long, spec, raw, arranged=True)
         cleaned = long.select("year", spec.key, M.fill_zero(M.truncate_to_int(F.col(spec.measure))).alias(spec.measure), "file_name")

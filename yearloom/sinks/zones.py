@@ -68,6 +68,17 @@ def arrange_for_write(df: DataFrame, files_per_year: int | None, by: str = "year
     return df.hint("rebalance", by)
 
 
+def arrange_to_keep(df: DataFrame, files_per_year: int | None, by: str = "year") -> DataFrame:
+    """Like :func:`arrange_for_write`, for rows that are cached before they are written.
+
+    Adaptive execution doesn't split a cached year over tasks. So each year is dealt by the tasks
+    that read it, and a write task's part of a year is no larger than what one of them read.
+    """
+    if files_per_year:
+        return arrange_for_write(df, files_per_year, by)
+    return df.withColumn("_task", F.spark_partition_id()).repartition(by, "_task").select(df.columns)
+
+
 def _dealt_in_turn(df: DataFrame, files: int, by: str) -> DataFrame:
     """Number each year's rows and deal them to partitions by that number.
 
