@@ -370,6 +370,14 @@ def test_a_kept_year_is_spread_over_tasks(spark):
     assert sum(r["count"] for r in tasks) == 8000 and max(r["count"] for r in tasks) < 8000
 
 
+def test_kept_rows_stay_with_the_tasks_that_read_them(spark, capsys):
+    df = spark.range(0, 8000, 1, 8).select(F.lit(2001).alias("year"), F.col("id").cast("string").alias("zone"))
+    zones.arrange_to_keep(df, None).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    zones.arrange_to_keep(df.coalesce(1), None).explain()
+    assert "Exchange" in capsys.readouterr().out
+
+
 def test_a_dataset_loaded_in_several_runs_is_not_reloaded(spark, where):
     spec = replace(_spec(spark), many_runs=True)
     fields = spark.createDataFrame([("2015", "Others", "1", 2015)], "year string, entity string, measure string, dir_year int")

@@ -9,10 +9,10 @@ repaired by running the job again:
    are loaded.
 
 Every year to load comes out of one unpivot of the wide release, restricted to
-those years' columns. The long rows are dealt by year and reading task once and kept
-on the executors' disks for the two zone writes (the first write fills the
-cache, the second reads it instead of scanning, unpivoting and shuffling
-again), then released; the table is filled from the curated zone it must
+those years' columns. The long rows are kept where they are read, on the
+executors' disks, for the two zone writes (the first write fills the
+cache, the second reads it instead of scanning and unpivoting
+again), then released; no row of a large release is shuffled or sorted. The table is filled from the curated zone it must
 equal, reading only those years' folders.
 """
 
@@ -80,7 +80,7 @@ def write_year_zones(
 ) -> None:
     """Write raw and curated folders for ``years`` (and the quarantine list)."""
     long = reshape.long_raw(wide, spec.key_header, years, spec.key, spec.measure)
-    # one shuffle arranges the rows for both zone writes; the cached rows feed both
+    # the cached rows feed both zone writes
     long = zones.arrange_to_keep(long, files_per_year).persist(StorageLevel.DISK_ONLY)
     try:
         zones.write_raw(long, spec, where.raw, arranged=True)

@@ -71,11 +71,14 @@ def arrange_for_write(df: DataFrame, files_per_year: int | None, by: str = "year
 def arrange_to_keep(df: DataFrame, files_per_year: int | None, by: str = "year") -> DataFrame:
     """Like :func:`arrange_for_write`, for rows that are cached before they are written.
 
-    Adaptive execution doesn't split a cached year over tasks. So each year is dealt by the tasks
-    that read it, and a write task's part of a year is no larger than what one of them read.
+    Adaptive execution doesn't split a cached year over tasks. So rows stay with the tasks that
+    read them, which Spark sizes. Where these are too few for the cores, as with one large CSV file,
+    each year is dealt by the tasks that read it.
     """
     if files_per_year:
         return arrange_for_write(df, files_per_year, by)
+    if 2 * df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism:
+        return df
     return df.withColumn("_task", F.spark_partition_id()).repartition(by, "_task").select(df.columns)
 
 
