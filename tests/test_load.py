@@ -378,6 +378,16 @@ def test_kept_rows_stay_with_the_tasks_that_read_them(spark, capsys):
     assert "Exchange" in capsys.readouterr().out
 
 
+def test_replaced_years_are_written_where_they_are_read(spark, sparse, where):
+    spec = _spec(spark)
+    load.load_incremental(spark, spec, sparse, load.Zones(spec, where))
+    rows = spark.range(0, 40, 1, 4).select(F.lit(2001).alias("year"), F.col("id").cast("string").alias(spec.key), F.lit(1).alias(spec.measure))
+    zones.replace_table_years(spark, spec, rows, [2001])
+    replaced = spark.table(spec.table).where("year = 2001")
+    assert replaced.count() == 40
+    assert replaced.select("_metadata.file_path").distinct().count() == 4
+
+
 def test_a_dataset_loaded_in_several_runs_is_not_reloaded(spark, where):
     spec = replace(_spec(spark), many_runs=True)
     fields = spark.createDataFrame([("2015", "Others", "1", 2015)], "year string, entity string, measure string, dir_year int")

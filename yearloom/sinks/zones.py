@@ -250,7 +250,7 @@ def replace_table_years(spark: SparkSession, spec: DatasetSpec, rows: DataFrame,
     spark.sql(f"ALTER TABLE {spec.table} SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')")
     view = f"yearloom_replace_{uuid.uuid4().hex}"
     columns = [c for c in spark.table(spec.table).columns if c != "year"]
-    arrange_for_write(rows.select(*columns, "year"), None).createOrReplaceTempView(view)
+    rows.select(*columns, "year").createOrReplaceTempView(view)
     try:
         spark.sql(f"INSERT OVERWRITE TABLE {spec.table} PARTITION (year) SELECT * FROM {view}")
     finally:
