@@ -388,6 +388,15 @@ def test_replaced_years_are_written_where_they_are_read(spark, sparse, where):
     assert replaced.select("_metadata.file_path").distinct().count() == 4
 
 
+def test_rows_are_not_sorted_to_be_written_by_year(spark, sparse, where):
+    spec = _spec(spark)
+    load.load_incremental(spark, spec, sparse, load.Zones(spec, where))
+    insert = f"EXPLAIN INSERT INTO {spec.table} SELECT * FROM {spec.table}"
+    with zones.open_years(spark):
+        assert "Sort" not in spark.sql(insert).first()[0]
+    assert "Sort" in spark.sql(insert).first()[0]
+
+
 def test_a_dataset_loaded_in_several_runs_is_not_reloaded(spark, where):
     spec = replace(_spec(spark), many_runs=True)
     fields = spark.createDataFrame([("2015", "Others", "1", 2015)], "year string, entity string, measure string, dir_year int")

@@ -19,13 +19,16 @@ appended to by column name, or has single years replaced with
 Keys go through the CSV files exactly as written: outer spaces, commas and
 quotes survive because the writer's white-space trimming is off and quotes are
 doubled. An empty key is quoted and a null one is not, so both read back as written.
+
+Writes by year don't sort: a task keeps one file open for each year it meets.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -45,6 +48,21 @@ CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "nullV
 
 RAW_FIELDS = "year string, entity string, measure string"
 
+# How many years a write task can keep a file open for; it sorts the rows of any further ones.
+OPEN_YEARS = 100
+
+
+@contextmanager
+def open_years(spark: SparkSession) -> Iterator[None]:
+    """Write by year without sorting each task's rows first, whose memory and spills grow with the task."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, OPEN_YEARS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
 
 def raw_schema(extra: tuple[str, ...] = ()) -> str:
     """Text fields of a raw file by position, then the folder's year."""
@@ -118,14 +136,15 @@ def write_raw(
         *spec.extra,
         F.col("year").alias("dir_year"),
     )
-    (
-        _layout(out, files_per_year, "dir_year", arranged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .options(**CSV_OPTIONS)
-        .partitionBy("dir_year")
-        .csv(raw_root)
-    )
+    with open_years(out.sparkSession):
+        (
+            _layout(out, files_per_year, "dir_year", arranged)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .options(**CSV_OPTIONS)
+            .partitionBy("dir_year")
+            .csv(raw_root)
+        )
 
 
 def read_raw_zone(spark: SparkSession, raw_root: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -164,13 +183,14 @@ def write_parquet(
 ) -> None:
     """Write cleaned (year, key, measure int) rows to the curated zone, replacing those years."""
     out = long_counts.select(F.col(spec.key), F.col(spec.measure).cast("int"), *spec.extra, F.col("year").cast("int"))
-    (
-        _layout(out, files_per_year, "year", arranged)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(parquet_root)
-    )
+    with open_years(out.sparkSession):
+        (
+            _layout(out, files_per_year, "year", arranged)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year")
+            .parquet(parquet_root)
+        )
 
 
 def replace_parquet_year(rows: DataFrame, spec: DatasetSpec, parquet_root: str, year: int) -> None:
@@ -214,7 +234,8 @@ def append_table(rows: DataFrame, spec: DatasetSpec) -> None:
 
     The table is created on the first append. Nothing is de-duplicated.
     """
-    rows.select(*spec.data_columns, "year").write.mode("append").partitionBy("year").saveAsTable(spec.table)
+    with open_years(rows.sparkSession):
+        rows.select(*spec.data_columns, "year").write.mode("append").partitionBy("year").saveAsTable(spec.table)
 
 
 def replace_table_year(spark: SparkSession, spec: DatasetSpec, rows: DataFrame, year: int) -> None:
@@ -252,7 +273,8 @@ def replace_table_years(spark: SparkSession, spec: DatasetSpec, rows: DataFrame,
     columns = [c for c in spark.table(spec.table).columns if c != "year"]
     rows.select(*columns, "year").createOrReplaceTempView(view)
     try:
-        spark.sql(f"INSERT OVERWRITE TABLE {spec.table} PARTITION (year) SELECT * FROM {view}")
+        with open_years(spark):
+            spark.sql(f"INSERT OVERWRITE TABLE {spec.table} PARTITION (year) SELECT * FROM {view}")
     finally:
         spark.catalog.dropTempView(view)
     for year in sorted(set(years) - held):
