@@ -11,7 +11,7 @@ from tests import brute
 from tests.sqlcheck import counts, duck
 from yearloom import expected_sql as S
 from yearloom import jobs
-from yearloom.operators import misspelt, series, spread
+from yearloom.operators import misspelt, series, spread, trends
 
 
 @pytest.mark.parametrize(("job", "sql", "value"), [(jobs.area_filled_years, S.AREA_FILLED_YEARS, "accidents"), (jobs.area_unusual_counts, S.AREA_UNUSUAL_COUNTS, "score")])
@@ -35,6 +35,15 @@ def _plan(df):
     return df._jdf.queryExecution().explainString(df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple"))
 
 
+def test_places_are_summed_with_their_years_side_by_side(spark):
+    wide = spark.createDataFrame([("Old Town", "1", "x"), ("old  town", "2.9", None), (None, "5", "5")], "area_unit string, y2001 string, y2002 string")
+    names = trends.spellings(wide, "area_unit", "area")
+    totals = trends.place_totals(wide, "area_unit", names, "area", "accidents")
+    assert "Expand" not in _plan(totals)
+    assert sorted(map(tuple, totals.collect())) == [("Old Town", 2001, 2, 3), ("Old Town", 2002, 2, 0)]
+    assert trends.place_totals(wide.select("area_unit"), "area_unit", names, "area", "accidents").isEmpty()
+
+
 def test_unusual_counts_join_without_dealing_rows_by_year(spark, tmp_path):
     rows = [(f"area {i}", str(100 + i), str(100 + i * (i % 3))) for i in range(1, 40)] + [("odd", "10", "100000")]
     wide = spark.createDataFrame(rows, "area_unit string, y2001 string, y2002 string")
