@@ -1,6 +1,7 @@
 """Incremental loads, reloads and rebuilds on small made-up wide files."""
 
 import os
+import re
 import tempfile
 from collections import Counter
 from dataclasses import replace
@@ -307,6 +308,26 @@ def test_curated_zone_equals_table_after_loads(spark, sparse, where):
     assert bad == {2001: 1, 2002: 0, 2003: 1}
 
 
+def test_zones_are_compared_row_by_row_only_where_they_differ(spark, where):
+    from yearloom.plans.verify import verify_zones
+
+    spec = _spec(spark)
+    rows = [(2001, "North", 1), (2001, "South", 2), (2001, None, 3), (None, "North", 1), (2002, "East", 4), (2002, "East", 4), (2002, "West", 5)]
+    _seed(spark, spec, rows)
+    schema = f"year int, {spec.key} string, {spec.measure} int"
+    zones.write_parquet(spark.createDataFrame(rows, schema), spec, f"{where}/same")
+    same = verify_zones(spark, spec, f"{where}/same")
+    assert {tuple(r) for r in same.collect()} == {(None, 1, 1, 0, True), (2001, 3, 3, 0, True), (2002, 3, 3, 0, True)}
+    final = same._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Exchange" in final and not re.search(rf"hashpartitioning\([^)]*{spec.key}#", final)
+
+    # as many rows and the same sums: two counts exchanged, and another row stored twice
+    other = [(2001, "North", 2), (2001, "South", 1), (2001, None, 3), (None, None, 1), (2002, "East", 4), (2002, "West", 5), (2002, "West", 5)]
+    zones.write_parquet(spark.createDataFrame(other, schema), spec, f"{where}/other")
+    found = {tuple(r) for r in verify_zones(spark, spec, f"{where}/other").collect()}
+    assert found == {(None, 1, 1, 2, False), (2001, 3, 3, 4, False), (2002, 3, 3, 2, False)}
+
+
 def test_raw_zone_years_from_listing(spark, sparse, where):
     spec = _spec(spark)
     load.backfill_raw(spec, sparse, load.Zones(spec, where))

@@ -27,6 +27,12 @@ def test_unpivot_reads_only_chosen_year_columns(spark, root):
     assert "y2014" not in scan and "remarks" not in scan and "sl_no" not in scan
 
 
+def test_cells_of_all_years_are_read_by_one_expression(spark, root):
+    wide = D.table(spark, root, "area_wide")
+    plan = _plan(reshape.long_raw(wide, AREA.key_header, year_columns(wide.columns), AREA.key, AREA.measure))
+    assert plan.count("RLIKE") == 1
+
+
 def test_year_slice_has_no_shuffle(spark, root):
     assert "Exchange" not in _plan(jobs.area_year_slice(spark, root))
 

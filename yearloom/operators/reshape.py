@@ -63,7 +63,7 @@ def unpivot_years(
     """Wide to long for the given year columns: (year int, key, measure).
 
     ``cell`` maps a cell column to the measure (default: the text as stored).
-    It is applied before the unpivot so that the Expand moves one typed value.
+    It is applied to the unpivoted text, so that its code is compiled once and not for each year.
     An empty year list gives an empty frame of the right schema.
     """
     years = list(years)
@@ -77,10 +77,10 @@ def unpivot_years(
         return sample.limit(0)
     staged = wide.select(
         F.col(quoted(key_header)).alias(key),
-        *[shape(F.col(quoted(y.header))).alias(str(y.year)) for y in years],
+        *[(F.col(quoted(y.header)).cast("string") if cell else F.col(quoted(y.header))).alias(str(y.year)) for y in years],
     )
     long = staged.unpivot(key, [str(y.year) for y in years], "year", measure)
-    return long.select(F.col("year").cast("int").alias("year"), key, measure)
+    return long.select(F.col("year").cast("int").alias("year"), key, shape(F.col(measure)).alias(measure))
 
 
 def widen_years(long: DataFrame, years: Iterable[int], key: str, measure: str) -> DataFrame:
