@@ -328,6 +328,20 @@ def test_zones_are_compared_row_by_row_only_where_they_differ(spark, where):
     assert found == {(None, 1, 1, 2, False), (2001, 3, 3, 4, False), (2002, 3, 3, 2, False)}
 
 
+def test_each_step_reads_only_years_that_were_missing(spark, sparse, where, monkeypatch):
+    spec = _spec(spark)
+    _seed(spark, spec, [(2002, "North", 11)])
+    read, loaded_years = [], load.incremental.loaded_year_set
+
+    def noted(rows):
+        read.append({r["year"] for r in rows.collect()})
+        return loaded_years(rows)
+
+    monkeypatch.setattr(load.incremental, "loaded_year_set", noted)
+    assert load.load_year_by_year(spark, spec, sparse, load.Zones(spec, where)) == [(1, 2001), (2, 2003)]
+    assert read == [{2002}, {2001}, {2003}]
+
+
 def test_raw_zone_years_from_listing(spark, sparse, where):
     spec = _spec(spark)
     load.backfill_raw(spec, sparse, load.Zones(spec, where))

@@ -44,10 +44,12 @@ def loaded_year_set(rows: DataFrame | None) -> set[int]:
     return {int(r["year"]) for r in found}
 
 
-def table_loaded_years(spark: SparkSession, table: str) -> set[int]:
+def table_loaded_years(spark: SparkSession, table: str, among: Iterable[int] | None = None) -> set[int]:
+    """The table's distinct non-null years; of ``among`` only, if given, so that other partitions aren't read."""
     if not table_exists(spark, table):
         return set()
-    return loaded_year_set(spark.table(table))
+    rows = spark.table(table)
+    return loaded_year_set(rows if among is None else rows.where(F.col("year").isin([int(y) for y in among])))
 
 
 def missing_year_columns(source: Iterable[YearColumn], loaded: set[int]) -> list[YearColumn]:

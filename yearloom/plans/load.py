@@ -121,17 +121,18 @@ def load_year_by_year(spark: SparkSession, spec: DatasetSpec, wide: DataFrame, w
     """Load one missing year per step, oldest first, until none is missing.
 
     Each step re-reads the table, so a year appended by an earlier step (or by
-    anyone else meanwhile) is not loaded again. Returns (step, year) pairs.
+    anyone else meanwhile) is not loaded again. Years found loaded before stay so, and only
+    the partitions of the others are read again. Returns (step, year) pairs.
     """
     steps: list[tuple[int, int]] = []
-    while True:
-        todo = missing_years(spark, spec, wide)
-        if not todo:
-            return steps
+    todo = missing_years(spark, spec, wide)
+    while todo:
         first = todo[:1]
         write_year_zones(spark, spec, wide, first, where)
         zones.append_table(zones.read_parquet_zone(spark, spec, where.parquet, [first[0].year]), spec)
         steps.append((len(steps) + 1, first[0].year))
+        todo = incremental.missing_year_columns(todo, incremental.table_loaded_years(spark, spec.table, [y.year for y in todo]))
+    return steps
 
 
 def pending_rows(wide: DataFrame, years: list[YearColumn]) -> tuple[int, dict[int, int]]:
