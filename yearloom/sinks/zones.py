@@ -214,13 +214,14 @@ def read_parquet_zone(spark: SparkSession, spec: DatasetSpec, parquet_root: str,
 
 def write_quarantine(cells: DataFrame, quarantine_root: str) -> None:
     """Keep the unreadable cells of the written years beside the zones, by year."""
-    (
-        cells.hint("rebalance", "year")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(quarantine_root)
-    )
+    with open_years(cells.sparkSession):
+        (
+            cells.hint("rebalance", "year")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year")
+            .parquet(quarantine_root)
+        )
 
 
 def read_quarantine(spark: SparkSession, spec: DatasetSpec, quarantine_root: str, serial: str = "sl_no") -> DataFrame:
