@@ -342,6 +342,15 @@ def test_each_step_reads_only_years_that_were_missing(spark, sparse, where, monk
     assert read == [{2002}, {2001}, {2003}]
 
 
+def test_listed_cells_are_written_without_sorting(spark, where, monkeypatch):
+    opened, open_years = [], zones.open_years
+    monkeypatch.setattr(zones, "open_years", lambda session: opened.append(session) or open_years(session))
+    cells = [("1", "North", 2001, "n.a."), ("2", "South", 2002, "1,234"), ("2", "South", 2001, "-")]
+    zones.write_quarantine(spark.createDataFrame(cells, "sl_no string, zone string, year int, cell string"), f"{where}/listed")
+    assert len(opened) == 1
+    assert Counter(tuple(r) for r in zones.read_quarantine(spark, _spec(spark), f"{where}/listed").collect()) == Counter(cells)
+
+
 def test_raw_zone_years_from_listing(spark, sparse, where):
     spec = _spec(spark)
     load.backfill_raw(spec, sparse, load.Zones(spec, where))
