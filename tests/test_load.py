@@ -7,10 +7,11 @@ from collections import Counter
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.sqlcheck import counts, duck
-from yearloom import datasets
+from yearloom import datasets, jobs
 from yearloom.expected_sql import AREA_SETTLED_YEARS
 from yearloom.functions.headers import BARE_YEAR, PREFIXED_YEAR, HeaderError
 from yearloom.plans import load
@@ -351,6 +352,22 @@ def test_listed_cells_are_written_without_sorting(spark, where, monkeypatch):
     assert Counter(tuple(r) for r in zones.read_quarantine(spark, _spec(spark), f"{where}/listed").collect()) == Counter(cells)
 
 
+def test_listing_cells_for_review_sorts_no_rows_in_any_zone(spark, monkeypatch):
+    # made-up counts
+    root, rows = tempfile.mkdtemp(prefix="run-"), [("1", "North", "n.a.", "5"), ("2", None, "NA", "1,234"), ("2", None, "NA", "1,234")]
+    spark.createDataFrame(rows, "sl_no string, area_unit string, y2001 string, y2002 string").write.parquet(f"{root}/area_wide.parquet")
+    files_open, partition_by = [], DataFrameWriter.partitionBy
+
+    def noted(writer, *columns):
+        files_open.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return partition_by(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", noted)
+    listed = Counter(tuple(r) for r in jobs.area_unreadable_cells(spark, root).collect())
+    assert listed == Counter([("1", "North", 2001, "n.a."), *[("2", None, 2002, "1,234")] * 2])
+    assert files_open == [zones.OPEN_YEARS] * 3  # raw zone, curated zone and the list
+
+
 def test_raw_zone_years_from_listing(spark, sparse, where):
     spec = _spec(spark)
     load.backfill_raw(spec, sparse, load.Zones(spec, where))
